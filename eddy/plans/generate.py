@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +40,8 @@ def live_synthetic_click_stream(spark: SparkSession, base_dir: str, out_dir: str
         .trigger(processingTime="1 second").start()
     )
     try:
-        time.sleep(seconds)
-        query.processAllAvailable()
+        # The rate source always has new rows, so the query is stopped by the clock.
+        query.awaitTermination(seconds)
     finally:
         query.stop()
     return spark.read.parquet(f"{base}/clicks")

@@ -10,7 +10,6 @@ arrival order for order-dependent results.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -326,13 +325,14 @@ def stream_watermark_progress(spark: SparkSession, source: str, out_dir: str, de
 
 
 def stream_processing_time_sliding_clicks(
-    spark: SparkSession, source: str, out_dir: str, *, linger_s: float = 16.0
+    spark: SparkSession, source: str, out_dir: str, *, run_s: float = 24.0
 ) -> DataFrame:
     """Per-user click counts in 10-second windows sliding by 5 seconds of the processing clock.
 
     Windows are closed by processing-time timers, each emitted once when the
-    clock passes its end. The query keeps running for ``linger_s`` seconds
-    after the input is consumed so that open windows can close.
+    clock passes its end. A deployment runs until cancelled; here the query
+    runs for ``run_s`` seconds of wall-clock time, long enough for the
+    landed files and for the windows they opened to close.
     """
     use_rocksdb(spark)
     stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
@@ -349,9 +349,7 @@ def stream_processing_time_sliding_clicks(
         .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(processingTime="1 second").start()
     )
     try:
-        query.processAllAvailable()
-        time.sleep(linger_s)
-        query.processAllAvailable()
+        query.awaitTermination(run_s)
     finally:
         query.stop()
     return read_batches(spark, f"{out_dir}/windows")
