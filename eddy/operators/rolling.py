@@ -85,12 +85,14 @@ def rolling_max_by(
 ) -> DataFrame:
     """Per key: the whole row with the largest ``field`` so far; earlier rows win ties.
 
-    The held row starts as the key's first row. A later row replaces it only
+    ``row_cols`` (and ``field`` itself) take the held row's values. The held
+    row starts as the key's first row. A later row replaces it only
     if its value is non-null and strictly greater; a null held value ranks
     below any value. Ranking rows by (has value, value, -order) makes this a
     running maximum, which is associative and so scans in parallel.
     """
     dtype = df.schema[field].dataType
+    row_cols = list(row_cols) + ([field] if field not in row_cols else [])
     rank = F.struct(
         F.col(field).isNotNull().alias("_has"),
         F.coalesce(F.col(field), F.lit(0).cast(dtype)).alias("_v"),

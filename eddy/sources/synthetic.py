@@ -75,3 +75,14 @@ def live_clicks(spark: SparkSession, lists: DataFrame, *, rows_per_second: int =
     with_user = _attach(base, lists, "user", "_user_pos", "user_name", sizes["user"])
     with_url = _attach(with_user, lists, "url", "_url_pos", "url", sizes["url"])
     return with_url.select("seq", "user_name", "url", "timestamp_ms")
+
+
+def sharded_range(spark: SparkSession, n: int, shards: int) -> DataFrame:
+    """Integers 1..n from ``shards`` parallel source instances: value, shard = value mod shards.
+
+    Each instance emits the values of its residue class in increasing order,
+    which makes the table a fixture for shard-routing operators.
+    """
+    return spark.range(1, n + 1).select(
+        F.col("id").cast("int").alias("value"), F.pmod(F.col("id"), F.lit(shards)).cast("int").alias("shard")
+    )
