@@ -60,13 +60,12 @@ def running_top_user(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """
     clicks = clicks_in_arrival_order(spark, base_dir)
     counts = rolling.running_count(clicks, ["user_name"]).select("seq", "user_name", "n", "block")
-    base = out_dir or None
     stored_counts = deliver(
         counts,
         {"reduce": lambda d: printed_lines(d, tuple_text(F.col("user_name"), F.col("n")), label="reduce:", shard=F.col("block"))},
         spark=spark,
         name="running_top_user_counts",
-        out_dir=f"{base}/counts" if base else None,
+        out_dir=f"{out_dir}/counts" if out_dir else None,
     )
     leaders = rolling.running_leader(stored_counts, "user_name")
     stored = deliver(
@@ -74,7 +73,7 @@ def running_top_user(spark: SparkSession, base_dir: str, out_dir: str | None = N
         {"lastReduce": lambda d: printed_lines(d, tuple_text(F.col("user_name"), F.col("n")), label="lastReduce:")},
         spark=spark,
         name="running_top_user_leaders",
-        out_dir=f"{base}/leaders" if base else None,
+        out_dir=f"{out_dir}/leaders" if out_dir else None,
     )
     return stored.select("seq", "user_name", "n")
 

@@ -1,0 +1,65 @@
+"""A custom batch source of generated clicks, read in parallel partitions.
+
+This is the hook for a caller-defined parallel producer: each input
+partition generates its own range of click numbers, so the source scales
+with the number of partitions and a retried partition yields the same rows.
+
+    spark.dataSource.register(GeneratedClicks)
+    spark.read.format("generated_clicks").options(rows=..., seed=..., start_ms=...,
+        users='["a", "b"]', urls='["/x"]', partitions=8).load()
+"""
+
+from __future__ import annotations
+
+import json
+
+import xxhash
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+
+class ClickRange(InputPartition):
+    """Click numbers ``first`` to ``last`` inclusive."""
+
+    def __init__(self, first: int, last: int):
+        self.first, self.last = first, last
+
+
+class GeneratedClicks(DataSource):
+    """Clicks with uniformly drawn user and URL, one every ``interval_ms``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "generated_clicks"
+
+    def schema(self) -> str:
+        return "seq long, user_name string, url string, timestamp_ms long"
+
+    def reader(self, schema) -> DataSourceReader:
+        return GeneratedClicksReader(self.options)
+
+
+class GeneratedClicksReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.rows = int(options.get("rows", "0"))
+        self.seed = int(options.get("seed", "0"))
+        self.start_ms = int(options.get("start_ms", "0"))
+        self.interval_ms = int(options.get("interval_ms", "1000"))
+        self.users = json.loads(options["users"])
+        self.urls = json.loads(options["urls"])
+        self.parts = max(1, int(options.get("partitions", "1")))
+
+    def partitions(self) -> list[InputPartition]:
+        step = -(-self.rows // self.parts) if self.rows else 1
+        return [ClickRange(a, min(a + step - 1, self.rows)) for a in range(1, self.rows + 1, step)]
+
+    def _draw(self, n: int, salt: str, values: list[str]) -> str:
+        return values[xxhash.xxh64_intdigest(f"{self.seed}:{salt}:{n}") % len(values)]
+
+    def read(self, partition: ClickRange):
+        for n in range(partition.first, partition.last + 1):
+            yield (
+                n,
+                self._draw(n, "user", self.users),
+                self._draw(n, "url", self.urls),
+                self.start_ms + (n - 1) * self.interval_ms,
+            )

@@ -24,6 +24,7 @@ from eddy.operators.ingest import invalid_reason
 from eddy.operators.scan import null_safe_keys
 from eddy.plans.exports import SHARDED_CLICKS_SCHEMA
 from eddy.sinks.csv import CSV_OPTIONS, read_csv
+from eddy.sources.socket import read_socket_stream
 from eddy.sources.tables import CLICK_LOG_SCHEMA, SOCKET_LINES_SCHEMA, TEXT_LINES_SCHEMA
 from eddy.streaming import processors as P
 from eddy.streaming.batches import Lines, SequenceBatches, WriteByBatch, read_batches, read_log
@@ -353,3 +354,29 @@ def stream_processing_time_sliding_clicks(
     finally:
         query.stop()
     return read_batches(spark, f"{out_dir}/windows")
+
+
+def live_socket_word_count(spark: SparkSession, host: str, port: int, out_dir: str) -> DataFrame:
+    """Running word count of lines from a live text socket, until the query stops.
+
+    Words are counted in receiving order (receive time, then position in the
+    line); every update is printed to the line sink ``print``. Returns the
+    counts written so far once the query ends.
+    """
+    start_live_socket_word_count(spark, host, port, out_dir).awaitTermination()
+    return read_batches(spark, f"{out_dir}/counts")
+
+
+def start_live_socket_word_count(spark: SparkSession, host: str, port: int, out_dir: str):
+    """Start the live socket word count; the caller stops the returned query."""
+    use_rocksdb(spark)
+    lines = read_socket_stream(spark, host, port).withColumn("recv_us", F.unix_micros(F.col("received_at")))
+    words = tokens(lines, "line", ["recv_us"], token_col="word")
+    counts = words.groupBy("word").transformWithStateInPandas(
+        statefulProcessor=P.RunningCount(["recv_us", "pos"], ["recv_us", "pos", "word"]),
+        outputStructType="recv_us long, pos int, word string, n long", outputMode="Append", timeMode="None",
+    )
+    return (
+        counts.writeStream.foreachBatch(WriteByBatch(out_dir, lambda d, _: {"counts": d, "print": _print_counts(d)}))
+        .option("checkpointLocation", f"{out_dir}/_checkpoint").start()
+    )

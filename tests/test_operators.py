@@ -143,3 +143,20 @@ def test_builtin_paths_have_no_python_operators(spark, data_root):
     text = plan._jdf.queryExecution().executedPlan().toString()
     for marker in ("PythonUDF", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in text
+
+
+def test_generated_click_source_is_repeatable_across_partitionings(spark):
+    import json
+    from collections import Counter
+
+    from eddy.sources.click_source import GeneratedClicks
+
+    spark.dataSource.register(GeneratedClicks)
+    opts = {"rows": "500", "seed": "3", "start_ms": "1000", "users": json.dumps(["u1", "u2", "山天"]),
+            "urls": json.dumps(["/a", "/b,c"])}
+    one = spark.read.format("generated_clicks").options(partitions="1", **opts).load().collect()
+    four = spark.read.format("generated_clicks").options(partitions="4", **opts).load().collect()
+    assert Counter(map(tuple, one)) == Counter(map(tuple, four))
+    assert sorted(r.seq for r in four) == list(range(1, 501))
+    assert {r.user_name for r in four} == {"u1", "u2", "山天"}
+    assert all(r.timestamp_ms == 1000 + (r.seq - 1) * 1000 for r in four)
