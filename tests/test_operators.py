@@ -13,7 +13,7 @@ from eddy.operators.scan import keyed_running
 
 SCHEMA = "seq long, user string, url string, ts long"
 
-# The five clicks of the source jobs (user, url, epoch ms) in arrival order.
+# Five made-up clicks of two users (user, url, epoch ms) in arrival order; the last is out of event-time order.
 FIVE_CLICKS = [
     (1, "jack", "//home", 1000),
     (2, "bob", "//home/login", 1200),
