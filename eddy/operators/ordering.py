@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.session import checkpoint_root, default_parallelism
+from eddy.session import blocks_for, checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -45,7 +45,7 @@ def with_blocks(
     when time or ids are skewed. ``tiebreak`` names a column that separates
     identical rows, so that even a large group of copies spreads over blocks.
     """
-    n = num_blocks or default_parallelism(df.sparkSession)
+    n = num_blocks or blocks_for(df)
     keys = _cols(order) + ([F.col(tiebreak)] if tiebreak else [])
     ranged = df.repartitionByRange(n, *keys).withColumn(block_col, F.spark_partition_id())
     if tiebreak:
@@ -70,7 +70,7 @@ def with_sequence(
     has one range shuffle of the data plus an aggregate of one row per block;
     the offsets table is broadcast, and its size is the block count.
     """
-    n = num_blocks or default_parallelism(df.sparkSession)
+    n = num_blocks or blocks_for(df)
     keys = _cols(order) + ([F.col(tiebreak)] if tiebreak else [])
     rowid = "_eddy_rowid"
     ranged = (

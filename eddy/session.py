@@ -44,3 +44,21 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def default_parallelism(spark: SparkSession) -> int:
     """Number of blocks/partitions used when a job is not told otherwise."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+TARGET_BLOCK_BYTES = 128 * 1024 * 1024  # rows per ordered block: about one file split
+MAX_BLOCKS = 100_000  # bounds the per-block tables that are broadcast
+
+
+def blocks_for(df) -> int:
+    """Number of ordered blocks for ``df``: enough for ~128 MB each, at least the shuffle width.
+
+    Uses Catalyst's size estimate of the plan, so no data is read. The cap
+    keeps tables with one row per block small enough to broadcast.
+    """
+    base = default_parallelism(df.sparkSession)
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    return int(min(MAX_BLOCKS, max(base, -(-size // TARGET_BLOCK_BYTES))))

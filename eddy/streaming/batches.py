@@ -27,10 +27,19 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_log(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """Records of batches with id below ``before`` from a per-batch log, or None."""
+    """The latest record of a batch with id below ``before`` in a per-batch log, or None.
+
+    Batch ids normally follow one another, so the previous batch's folder is
+    read directly; only after a gap is the whole log scanned.
+    """
+    previous = f"{path}/batch_id={before - 1}"
+    if before > 0 and _path_exists(spark, previous):
+        return spark.read.parquet(previous).withColumn("batch_id", F.lit(before - 1))
     if not _path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < before)
+    earlier = spark.read.parquet(path).where(F.col("batch_id") < before)
+    last = earlier.agg(F.max("batch_id")).first()[0]
+    return None if last is None else earlier.where(F.col("batch_id") == last)
 
 
 class Lines:

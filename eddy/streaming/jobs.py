@@ -94,13 +94,19 @@ def stream_running_top_user(spark: SparkSession, source: str, out_dir: str) -> D
         carry = carry_log.orderBy(F.desc("batch_id")).first() if carry_log is not None else None
         lead = rolling.running_leader(numbered, "user_name")
         best = F.struct(F.col("n"), F.col("seq").alias("o"), F.col("user_name").alias("k"))
-        if carry is not None:
-            best = F.greatest(best, F.struct(
+        carried = None
+        if carry is not None and carry["o"] is not None:
+            carried = F.struct(
                 F.lit(carry["n"]).cast("long").alias("n"), F.lit(carry["o"]).cast("long").alias("o"),
-                F.lit(carry["k"]).cast("string").alias("k")))
+                F.lit(carry["k"]).cast("string").alias("k"))
+            best = F.greatest(best, carried)
         leaders = lead.select("seq", best.alias("_b")).select("seq", F.col("_b.k").alias("user_name"), F.col("_b.n").alias("n"))
         leaders = leaders.checkpoint(eager=True)
-        last = leaders.agg(F.max(F.struct(F.col("seq").alias("o"), "n", F.col("user_name").alias("k"))).alias("_l"))
+        # The leader after the batch's last row; an empty batch passes the carried one on.
+        final = F.max(F.struct(F.col("seq").alias("o"), "n", F.col("user_name").alias("k")))
+        last = leaders.agg(final.alias("_l"))
+        if carried is not None:
+            last = last.select(F.greatest(F.col("_l"), F.struct(carried["o"].alias("o"), carried["n"].alias("n"), carried["k"].alias("k"))).alias("_l"))
         return {"leaders": leaders, "_leader": last.select("_l.n", "_l.o", "_l.k")}
 
     _run(_user_counts(spark, source), SequenceBatches(out_dir, CLICK_ORDER, outputs), out_dir)
