@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eddy.session import ship_library
+
 
 def _misra_gries_batches(col: str, k: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,6 +48,7 @@ def heavy_hitters(df: DataFrame, col: str, *, support: float, error: float, out:
     most N/(k+1)); the merged table has at most k rows per task and is
     stored once, since it is read twice.
     """
+    ship_library(df.sparkSession)
     k = math.ceil(1.0 / error)
     values = df.select(col).where(F.col(col).isNotNull())
     schema = f"`{col}` {values.schema[col].dataType.simpleString()}, _cnt long"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -47,18 +49,49 @@ def default_parallelism(spark: SparkSession) -> int:
 
 
 TARGET_BLOCK_BYTES = 128 * 1024 * 1024  # rows per ordered block: about one file split
+MIN_BLOCK_BYTES = 4 * 1024 * 1024  # below this a block costs more in task overhead than it saves
 MAX_BLOCKS = 100_000  # bounds the per-block tables that are broadcast
 
 
 def blocks_for(df) -> int:
-    """Number of ordered blocks for ``df``: enough for ~128 MB each, at least the shuffle width.
+    """Number of ordered blocks for ``df``: about 128 MB each.
 
-    Uses Catalyst's size estimate of the plan, so no data is read. The cap
-    keeps tables with one row per block small enough to broadcast.
+    Small inputs still use up to the shuffle width, but never blocks under
+    4 MB, and always at least two. Uses Catalyst's size estimate of the plan,
+    so no data is read. The cap keeps tables with one row per block small
+    enough to broadcast.
     """
     base = default_parallelism(df.sparkSession)
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return base
-    return int(min(MAX_BLOCKS, max(base, -(-size // TARGET_BLOCK_BYTES))))
+    wide = min(base, max(2, -(-size // MIN_BLOCK_BYTES)))
+    return int(min(MAX_BLOCKS, max(wide, -(-size // TARGET_BLOCK_BYTES))))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``eddy`` importable in Python workers, once per application.
+
+    Python operators (UDFs, table functions, pandas maps, stateful
+    processors) refer to eddy's functions by module, so every executor needs
+    the package. When it is not installed there, a zip of it is added with
+    ``addPyFile``, which Spark ships to each executor like ``--py-files``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="eddy-lib-"), "eddy.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -4,7 +4,7 @@ This is the hook for a caller-defined parallel producer: each input
 partition generates its own range of click numbers, so the source scales
 with the number of partitions and a retried partition yields the same rows.
 
-    spark.dataSource.register(GeneratedClicks)
+    register(spark)
     spark.read.format("generated_clicks").options(rows=..., seed=..., start_ms=...,
         users='["a", "b"]', urls='["/x"]', partitions=8).load()
 """
@@ -14,8 +14,17 @@ from __future__ import annotations
 import json
 
 import xxhash
+from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from eddy.session import ship_library
+
+
+def register(spark: SparkSession) -> None:
+    """Register the ``generated_clicks`` format with the session and ship the package."""
+    ship_library(spark)
+    spark.dataSource.register(GeneratedClicks)
+
 
 class ClickRange(InputPartition):
     """Click numbers ``first`` to ``last`` inclusive."""

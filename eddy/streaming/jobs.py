@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,7 @@ from eddy.operators.ingest import invalid_reason
 from eddy.operators.scan import null_safe_keys
 from eddy.plans.exports import SHARDED_CLICKS_SCHEMA
 from eddy.sinks.csv import CSV_OPTIONS, read_csv
+from eddy.session import ship_library
 from eddy.sources.socket import read_socket_stream
 from eddy.sources.tables import CLICK_LOG_SCHEMA, SOCKET_LINES_SCHEMA, TEXT_LINES_SCHEMA
 from eddy.streaming import processors as P
@@ -34,7 +36,14 @@ CLICK_ORDER = ["arrived_us", "click_id"]
 
 
 def use_rocksdb(spark: SparkSession) -> None:
-    """Per-key state lives in RocksDB, which spills to local disk and checkpoints incrementally."""
+    """Per-key state lives in RocksDB, which spills to local disk and checkpoints incrementally.
+
+    Stateful processors run in Python workers, so the package is shipped too.
+    The processor module is also pickled by value: the Python process that
+    sets processors up on the driver side does not see shipped files.
+    """
+    ship_library(spark)
+    cloudpickle.register_pickle_by_value(P)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 

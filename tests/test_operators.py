@@ -149,9 +149,9 @@ def test_generated_click_source_is_repeatable_across_partitionings(spark):
     import json
     from collections import Counter
 
-    from eddy.sources.click_source import GeneratedClicks
+    from eddy.sources.click_source import register
 
-    spark.dataSource.register(GeneratedClicks)
+    register(spark)
     opts = {"rows": "500", "seed": "3", "start_ms": "1000", "users": json.dumps(["u1", "u2", "山天"]),
             "urls": json.dumps(["/a", "/b,c"])}
     one = spark.read.format("generated_clicks").options(partitions="1", **opts).load().collect()
