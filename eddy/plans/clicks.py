@@ -292,3 +292,13 @@ def repeated_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.max("user_name").alias("user_name"))
         .where(F.col("copies") > 1)
     )
+
+
+# Clicks per URL over the whole log, repeats included.
+URL_CLICK_TOTALS_SQL = "SELECT url, count(*) AS n FROM click_log GROUP BY url"
+
+
+def url_final_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total clicks of each URL (url, n): the last value of the running URL count."""
+    clicks = read_click_log(spark, table_path(base_dir, "click_log"))
+    return clicks.groupBy("url").agg(F.count(F.lit(1)).alias("n"))

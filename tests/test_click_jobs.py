@@ -21,6 +21,7 @@ CASES = [
     ("rendered_click_lines", clicks.RENDERED_CLICK_LINES_SQL),
     ("labelled_print_lines", clicks.LABELLED_PRINT_LINES_SQL),
     ("repeated_clicks", clicks.REPEATED_CLICKS_SQL),
+    ("url_final_clicks", clicks.URL_CLICK_TOTALS_SQL),
 ]
 
 
