@@ -111,30 +111,3 @@ def keyed_running(
         out = out.withColumn(name, _combine(kind, F.col(f"_eddy_car_{name}"), F.col(f"_eddy_loc_{name}")))
     drop = [*kcols] + [f"_eddy_{p}_{name}" for name, _, _ in aggs for p in ("in", "loc", "car")]
     return out.drop(*drop)
-
-
-def keyed_totals(
-    df: DataFrame,
-    keys: Sequence[str],
-    aggs: Sequence[tuple[str, str, Column]],
-    *,
-    block_col: str = "block",
-) -> DataFrame:
-    """Whole-key aggregates attached to every row, computed per (key, block) first.
-
-    Joining a per-key table straight onto the rows would put a hot key's rows
-    in one join task; joining on (key, block) keeps tasks at block size.
-    """
-    work, kcols = null_safe_keys(df, keys)
-    part = [*kcols, block_col]
-    for name, _, expr in aggs:
-        work = work.withColumn(f"_eddy_in_{name}", expr)
-    summary = work.groupBy(*part).agg(
-        *[_AGG[kind](f"_eddy_in_{name}").alias(f"_eddy_blk_{name}") for name, kind, _ in aggs]
-    )
-    w_all = Window.partitionBy(*kcols) if kcols else Window.partitionBy()
-    totals = summary.select(
-        *part, *[_AGG[kind](f"_eddy_blk_{name}").over(w_all).alias(name) for name, kind, _ in aggs]
-    )
-    out = work.join(totals, on=part, how="inner")
-    return out.drop(*kcols, *[f"_eddy_in_{name}" for name, _, _ in aggs])

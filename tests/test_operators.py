@@ -160,3 +160,18 @@ def test_generated_click_source_is_repeatable_across_partitionings(spark):
     assert sorted(r.seq for r in four) == list(range(1, 501))
     assert {r.user_name for r in four} == {"u1", "u2", "山天"}
     assert all(r.timestamp_ms == 1000 + (r.seq - 1) * 1000 for r in four)
+
+
+def test_running_sum_and_word_windows_on_repeated_words(spark):
+    from eddy.operators.wordcount import word_count_windows
+
+    # The line "a b a a b a" as (seq, word) with weights 1..6.
+    words = "a b a a b a".split(" ")
+    df = with_blocks(
+        spark.createDataFrame([(i, w, i + 1) for i, w in enumerate(words)], "seq long, word string, w long"),
+        ["seq"], num_blocks=3,
+    )
+    sums = {r.seq: r.total for r in rolling.running_sum(df, ["word"], "w", out="total").collect()}
+    assert sums == {0: 1, 1: 2, 2: 4, 3: 8, 4: 7, 5: 14}
+    res = word_count_windows(df, 3, ["seq"]).collect()
+    assert [(r.word, r.window_no, r.n, r.seq) for r in res] == [("a", 1, 3, 3)]
