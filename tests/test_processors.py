@@ -1,0 +1,88 @@
+"""Stateful stream processors driven directly with a stand-in state handle, over two batches."""
+
+from __future__ import annotations
+
+import pandas as pd
+
+from eddy.streaming import processors as P
+
+
+class _Value:
+    def __init__(self):
+        self.value = None
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = tuple(value)
+
+    def clear(self):
+        self.value = None
+
+
+class _Handle:
+    def __init__(self):
+        self.states = {}
+
+    def getValueState(self, name, schema):
+        return self.states.setdefault(name, _Value())
+
+
+def _run(processor, batches):
+    processor.init(_Handle())
+    out = [list(processor.handleInputRows(("k",), iter([b]), None))[0] for b in batches]
+    return pd.concat(out, ignore_index=True)
+
+
+def _clicks(rows):
+    return pd.DataFrame(rows, columns=["user_name", "order_us", "order_id", "click_id", "url", "event_ms", "arrived_us", "source_shard"])
+
+
+# Rows arrive unsorted inside a batch; order is (order_us, order_id).
+FIRST = _clicks([("u", 2, 2, 12, "/b", None, 2, 1), ("u", 1, 1, 11, "/a", 5.0, 1, 0)])
+SECOND = _clicks([("u", 4, 4, 14, "/d", 5.0, 4, 3), ("u", 3, 3, 13, "/c", 9.0, 3, 2), ("u", 5, 5, 15, None, None, 5, 0)])
+
+
+def test_running_count_continues_across_batches():
+    out = _run(P.RunningCount(["order_us", "order_id"], ["order_id"]), [FIRST, SECOND])
+    assert list(out["order_id"]) == [1, 2, 3, 4, 5]
+    assert list(out["n"]) == [1, 2, 3, 4, 5]
+
+
+def test_count_window_emits_only_complete_windows():
+    out = _run(P.CountWindow(2, ["order_us", "order_id"], ["order_id"]), [FIRST, SECOND])
+    assert list(zip(out["order_id"], out["window_no"])) == [(2, 1), (4, 2)]
+    every = _run(P.CountWindow(2, ["order_us", "order_id"], ["order_id"], emit_all=True), [FIRST, SECOND])
+    assert [None if pd.isna(w) else int(w) for w in every["window_no"]] == [None, 1, None, 2, None]
+
+
+def test_rolling_max_keeps_first_row_fields():
+    proc = P.RollingMaxKeepFirst(
+        ["order_us", "order_id"], "event_ms", ["click_id", "url"], ["order_id"], "click_id long, url string, max_ms long"
+    )
+    out = _run(proc, [FIRST, SECOND])
+    assert list(out["click_id"]) == [11] * 5
+    assert list(out["url"]) == ["/a"] * 5
+    assert [int(v) for v in out["event_ms"]] == [5, 5, 9, 9, 9]
+
+
+def test_rolling_max_by_prefers_earlier_row_on_ties_and_skips_nulls():
+    proc = P.RollingMaxBy(
+        ["order_us", "order_id"], "event_ms", ["click_id", "url", "event_ms"], ["order_id"], "click_id long, url string, event_ms long"
+    )
+    out = _run(proc, [FIRST, SECOND])
+    assert list(out["click_id"]) == [11, 11, 13, 13, 13]
+
+
+def test_rolling_max_by_starts_from_a_null_first_row():
+    first = _clicks([("u", 1, 1, 21, "/n", None, 1, 0), ("u", 2, 2, 22, "/m", None, 2, 0)])
+    second = _clicks([("u", 3, 3, 23, "/v", 0.0, 3, 0)])
+    proc = P.RollingMaxBy(
+        ["order_us", "order_id"], "event_ms", ["click_id", "url", "event_ms"], ["order_id"], "click_id long, url string, event_ms long"
+    )
+    out = _run(proc, [first, second])
+    assert list(out["click_id"]) == [21, 21, 23]
