@@ -175,3 +175,28 @@ def test_running_sum_and_word_windows_on_repeated_words(spark):
     assert sums == {0: 1, 1: 2, 2: 4, 3: 8, 4: 7, 5: 14}
     res = word_count_windows(df, 3, ["seq"]).collect()
     assert [(r.word, r.window_no, r.n, r.seq) for r in res] == [("a", 1, 3, 3)]
+
+
+def test_fold_modes_agree_with_python_fold(spark):
+    from pyspark.sql import types as T
+
+    from eddy.functions.udf import fold_by_key
+
+    rnd = random.Random(5)
+    rows = [(i + 1, rnd.choice(["hot", "hot", "hot", "a", None]), rnd.choice(["/x", None, "/y"]), rnd.choice([None, 3, 8]))
+            for i in range(400)]
+    df = with_blocks(spark.createDataFrame(rows, SCHEMA), ["seq"], num_blocks=4)
+    state = T.StructType([T.StructField("last_url", T.StringType()), T.StructField("n", T.LongType()),
+                          T.StructField("first_ts", T.LongType())])
+
+    def lift(r):
+        return (r["url"], 1, r["ts"])
+
+    def combine(x, y):
+        return (y[0], x[1] + y[1], x[2])
+
+    expected = _fold(rows, lambda r: r[1], lambda s, r: (r[2], s[1] + 1, s[2]), lambda r: (r[2], 1, r[3]))
+    for associative in (True, False):
+        res = fold_by_key(df, ["user"], lift, combine, state, associative=associative).collect()
+        got = {r.seq: (r.last_url, r.n, None if r.first_ts is None else int(r.first_ts)) for r in res}
+        assert got == expected, associative
