@@ -200,3 +200,15 @@ def test_fold_modes_agree_with_python_fold(spark):
         res = fold_by_key(df, ["user"], lift, combine, state, associative=associative).collect()
         got = {r.seq: (r.last_url, r.n, None if r.first_ts is None else int(r.first_ts)) for r in res}
         assert got == expected, associative
+
+
+def test_single_partition_exchanges_only_over_block_tables(spark, data_root):
+    from eddy.plans.common import clicks_in_arrival_order
+
+    clicks = clicks_in_arrival_order(spark, f"{data_root}/sf0.001")
+    plan = rolling.running_leader(rolling.running_count(clicks, ["user_name"]), "user_name")
+    lines = plan._jdf.queryExecution().executedPlan().toString().splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles
+    for i in singles:
+        assert "HashAggregate" in lines[i + 1], lines[i : i + 2]
