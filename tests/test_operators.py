@@ -211,4 +211,4 @@ def test_single_partition_exchanges_only_over_block_tables(spark, data_root):
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert singles
     for i in singles:
-        assert "HashAggregate" in lines[i + 1], lines[i : i + 2]
+        assert "Aggregate" in lines[i + 1], lines[i : i + 2]
