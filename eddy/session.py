@@ -51,6 +51,7 @@ def default_parallelism(spark: SparkSession) -> int:
 TARGET_BLOCK_BYTES = 128 * 1024 * 1024  # rows per ordered block: about one file split
 MIN_BLOCK_BYTES = 4 * 1024 * 1024  # below this a block costs more in task overhead than it saves
 MAX_BLOCKS = 100_000  # bounds the per-block tables that are broadcast
+UNKNOWN_SIZE = 1 << 62  # sources without statistics report a size near Long.MaxValue
 
 
 def blocks_for(df) -> int:
@@ -58,14 +59,16 @@ def blocks_for(df) -> int:
 
     Small inputs still use up to the shuffle width, but never blocks under
     4 MB, and always at least two. Uses Catalyst's size estimate of the plan,
-    so no data is read. The cap keeps tables with one row per block small
-    enough to broadcast.
+    so no data is read; an unknown size falls back to the shuffle width. The
+    cap keeps tables with one row per block small enough to broadcast.
     """
     base = default_parallelism(df.sparkSession)
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return base
+    if size >= UNKNOWN_SIZE:
+        return base
     wide = min(base, max(2, -(-size // MIN_BLOCK_BYTES)))
     return int(min(MAX_BLOCKS, max(wide, -(-size // TARGET_BLOCK_BYTES))))
 
