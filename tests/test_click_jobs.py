@@ -31,3 +31,23 @@ def test_click_job_matches_sql(spark, data_root, name, sql):
     base = f"{data_root}/odd"
     df = getattr(clicks, name)(spark, base)
     assert_matches_sql(df, duck(base), sql, name)
+
+
+def test_running_counts_are_printed_with_label(spark, small_dir, scratch_dir):
+    import re
+
+    out = f"{scratch_dir}/sinks"
+    rows = clicks.user_running_clicks(spark, small_dir, out_dir=out).count()
+    lines = [r.value for r in spark.read.option("lineSep", "\n").text(f"{out}/reduce").collect()]
+    assert len(lines) == rows
+    assert all(re.match(r"^reduce::\d+> \(.*,\d+\)$", line, re.S) for line in lines), lines[:3]
+
+
+def test_text_running_counts_reach_both_sinks(spark, small_dir, scratch_dir):
+    from eddy.plans import text
+
+    out = f"{scratch_dir}/words"
+    rows = text.file_running_word_count(spark, small_dir, out_dir=out).count()
+    first = sorted(r.value for r in spark.read.option("lineSep", "\n").text(f"{out}/print1").collect())
+    second = sorted(r.value for r in spark.read.option("lineSep", "\n").text(f"{out}/print2").collect())
+    assert len(first) == rows and first == second
