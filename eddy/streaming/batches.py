@@ -64,14 +64,22 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 class WriteByBatch:
-    """foreachBatch writer sending each output of ``outputs`` to ``out_dir/<name>``."""
+    """foreachBatch writer sending each output of ``outputs`` to ``out_dir/<name>``.
+
+    The micro-batch is cached while its outputs are written, so the stream's
+    plan (stateful steps included) runs once however many outputs there are.
+    """
 
     def __init__(self, out_dir: str, outputs: Outputs):
         self.out_dir, self.outputs = out_dir.rstrip("/"), outputs
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        for name, df in self.outputs(batch, batch_id).items():
-            write_batch(df, f"{self.out_dir}/{name}", batch_id)
+        batch = batch.persist()
+        try:
+            for name, df in self.outputs(batch, batch_id).items():
+                write_batch(df, f"{self.out_dir}/{name}", batch_id)
+        finally:
+            batch.unpersist()
 
 
 class SequenceBatches:
