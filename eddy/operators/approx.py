@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.session import ship_library
+from eddy.session import ship_library, stored
 
 
 def _misra_gries_batches(col: str, k: int):
@@ -53,7 +53,7 @@ def heavy_hitters(df: DataFrame, col: str, *, support: float, error: float, out:
     values = df.select(col).where(F.col(col).isNotNull())
     schema = f"`{col}` {values.schema[col].dataType.simpleString()}, _cnt long"
     partial = values.mapInPandas(_misra_gries_batches(col, k), schema)
-    merged = partial.groupBy(col).agg(F.sum("_cnt").alias(out)).checkpoint(eager=True)
+    merged = stored(partial.groupBy(col).agg(F.sum("_cnt").alias(out)))
     total_row = merged.where(F.col(col).isNull()).select(out).first()
     total = int(total_row[0]) if total_row else 0
     return merged.where(F.col(col).isNotNull() & (F.col(out) >= F.lit((support - error) * total)))

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.session import blocks_for, checkpoint_root
+from eddy.session import blocks_for, stored
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -50,8 +50,7 @@ def with_blocks(
     ranged = df.repartitionByRange(n, *keys).withColumn(block_col, F.spark_partition_id())
     if tiebreak:
         ranged = ranged.drop(tiebreak)
-    checkpoint_root(df.sparkSession)
-    return ranged.checkpoint(eager=True)
+    return stored(ranged)
 
 
 def with_sequence(
@@ -81,8 +80,7 @@ def with_sequence(
     )
     if tiebreak:
         ranged = ranged.drop(tiebreak)
-    checkpoint_root(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = stored(ranged)
     sizes = ranged.groupBy(block_col).agg(F.count(F.lit(1)).alias("_eddy_size"))
     offsets = sizes.select(
         block_col,

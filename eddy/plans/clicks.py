@@ -33,14 +33,14 @@ def user_running_clicks(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     clicks = clicks_in_arrival_order(spark, base_dir)
     counts = rolling.running_count(clicks, ["user_name"]).select("seq", "user_name", "n", "block")
-    stored = deliver(
+    kept = deliver(
         counts,
         {"reduce": lambda d: printed_lines(d, tuple_text(F.col("user_name"), F.col("n")), label="reduce:", shard=F.col("block"))},
         spark=spark,
         name="user_running_clicks",
         out_dir=out_dir,
     )
-    return stored.select("seq", "user_name", "n")
+    return kept.select("seq", "user_name", "n")
 
 
 # Running leader: the (count, seq)-largest update so far, so later updates win ties.
@@ -68,14 +68,14 @@ def running_top_user(spark: SparkSession, base_dir: str, out_dir: str | None = N
         out_dir=f"{out_dir}/counts" if out_dir else None,
     )
     leaders = rolling.running_leader(stored_counts, "user_name")
-    stored = deliver(
+    kept = deliver(
         leaders,
         {"lastReduce": lambda d: printed_lines(d, tuple_text(F.col("user_name"), F.col("n")), label="lastReduce:")},
         spark=spark,
         name="running_top_user_leaders",
         out_dir=f"{out_dir}/leaders" if out_dir else None,
     )
-    return stored.select("seq", "user_name", "n")
+    return kept.select("seq", "user_name", "n")
 
 
 # Final leader: most clicks; among ties, the user whose last click is latest.
@@ -134,14 +134,14 @@ def user_rolling_max_time(spark: SparkSession, base_dir: str, out_dir: str | Non
     res = rolling.rolling_max_keep_first(
         clicks, ["user_name"], "event_ms", ["click_id", "url", "arrived_at", "source_shard"]
     ).select(*_ROLLING_COLUMNS, "block")
-    stored = deliver(
+    kept = deliver(
         res,
         {"max": lambda d: printed_lines(d, event_text(F.col("user_name"), F.col("url"), F.col("event_ms")), label="max:\t", shard=F.col("block"))},
         spark=spark,
         name="user_rolling_max_time",
         out_dir=out_dir,
     )
-    return stored.select(*_ROLLING_COLUMNS)
+    return kept.select(*_ROLLING_COLUMNS)
 
 
 # Per user: the held click changes at a key's first row and at every strictly new maximum.
@@ -164,14 +164,14 @@ def user_rolling_max_by_time(spark: SparkSession, base_dir: str, out_dir: str |
     """
     clicks = clicks_in_arrival_order(spark, base_dir)
     res = rolling.rolling_max_by(clicks, ["user_name"], "event_ms", _CLICK_FIELDS).select(*_ROLLING_COLUMNS, "block")
-    stored = deliver(
+    kept = deliver(
         res,
         {"maxBy": lambda d: printed_lines(d, event_text(F.col("user_name"), F.col("url"), F.col("event_ms")), label="maxBy:\t", shard=F.col("block"))},
         spark=spark,
         name="user_rolling_max_by_time",
         out_dir=out_dir,
     )
-    return stored.select(*_ROLLING_COLUMNS)
+    return kept.select(*_ROLLING_COLUMNS)
 
 
 # Count windows of three clicks per user.
@@ -208,14 +208,14 @@ def click_watermark_trace(spark: SparkSession, base_dir: str, out_dir: str | Non
         (F.col("_max_ms") - F.lit(OUT_OF_ORDER_MS + 1)).alias("watermark_ms"),
         "block",
     )
-    stored = deliver(
+    kept = deliver(
         res,
         {"trace": lambda d: printed_lines(d, event_text(F.col("user_name"), F.col("url"), F.col("event_ms")), shard=F.col("block"))},
         spark=spark,
         name="click_watermark_trace",
         out_dir=out_dir,
     )
-    return stored.drop("block")
+    return kept.drop("block")
 
 
 # Late clicks: event time at or behind the watermark set by earlier clicks.

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from eddy.operators.ordering import with_sequence
-from eddy.session import fresh_dir
+from eddy.session import fresh_dir, stored
 from eddy.sinks.lines import write_lines
 from eddy.sources.tables import (
     CLICK_ARRIVAL_ORDER,
@@ -53,7 +53,7 @@ def deliver(
     ``out_dir/<sink name>``.
     """
     base = out_dir or fresh_dir(spark, name)
-    stored = result.checkpoint(eager=True)
+    kept = stored(result)
     for sink_name, to_lines in line_sinks.items():
-        write_lines(to_lines(stored), f"{base.rstrip('/')}/{sink_name}")
-    return stored
+        write_lines(to_lines(kept), f"{base.rstrip('/')}/{sink_name}")
+    return kept

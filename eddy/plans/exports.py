@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eddy.session import fresh_dir
+from eddy.session import fresh_dir, stored
 from eddy.sinks.csv import read_csv, write_csv
 from eddy.sources.tables import read_click_log, table_path
 
@@ -63,7 +63,7 @@ def two_channel_output(spark: SparkSession, base_dir: str, out_dir: str | None =
     stored once and both writes read the stored copy.
     """
     base = out_dir or fresh_dir(spark, "two_channel_output")
-    rows = read_click_log(spark, table_path(base_dir, "click_log")).select("click_id", "event_ms").checkpoint(eager=True)
+    rows = stored(read_click_log(spark, table_path(base_dir, "click_log")).select("click_id", "event_ms"))
     parts = []
     for channel in ("out", "err"):
         path = f"{base}/{channel}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eddy.operators.ingest import distinct_clicks, new_clicks, quarantined_clicks, valid_clicks
-from eddy.session import fresh_dir
+from eddy.session import fresh_dir, stored
 from eddy.sources.tables import CLICK_COLUMNS, CLICK_LOG_SCHEMA, read_click_log, table_path
 
 # Clean table: valid clicks, one row per click_id.
@@ -53,6 +53,6 @@ def merge_clicks(spark: SparkSession, table_path_: str, batch: DataFrame) -> Dat
     table = spark.read.schema(CLICK_LOG_SCHEMA).parquet(table_path_)
     fresh = new_clicks(valid_clicks(batch), table).select(*CLICK_COLUMNS)
     # The anti-join reads the table being appended to, so store the new rows first.
-    staged = fresh.checkpoint(eager=True)
+    staged = stored(fresh)
     staged.write.mode("append").parquet(table_path_)
     return spark.read.schema(CLICK_LOG_SCHEMA).parquet(table_path_)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators import sharding
 from eddy.plans.common import clicks_in_arrival_order, socket_lines_in_order
-from eddy.session import fresh_dir
+from eddy.session import fresh_dir, stored
 from eddy.sinks.lines import write_lines
 from eddy.sources.tables import read_click_log, table_path
 
@@ -102,6 +102,6 @@ def string_rescale_shards(spark: SparkSession, base_dir: str, out_dir: str | Non
             F.concat((F.col("shard") + 1).cast("string"), F.lit("> "), F.col("line")).alias("line"), "shard"
         )
 
-    stored = res.checkpoint(eager=True)
-    write_lines(printed(stored), f"{out_dir or fresh_dir(spark, 'string_rescale_shards')}/shards", partition_by="shard")
-    return stored
+    kept = stored(res)
+    write_lines(printed(kept), f"{out_dir or fresh_dir(spark, 'string_rescale_shards')}/shards", partition_by="shard")
+    return kept

@@ -17,7 +17,7 @@ from eddy.operators.approx import approx_distinct, heavy_hitters
 from eddy.operators.ordering import with_blocks
 from eddy.operators.wordcount import running_word_count, word_totals
 from eddy.plans.common import deliver
-from eddy.session import fresh_dir
+from eddy.session import fresh_dir, stored
 from eddy.sources.tables import read_socket_lines, read_text_lines, table_path
 
 # Tokens of every line as a Java split on one space would give them.
@@ -94,10 +94,10 @@ def file_running_word_count(spark: SparkSession, base_dir: str, out_dir: str | N
     def as_print(d: DataFrame) -> DataFrame:
         return d.select(F.concat(print_prefix(None, F.col("block")), tuple_text(F.col("word"), F.col("n"))).alias("line"))
 
-    stored = deliver(
+    kept = deliver(
         counts, {"print1": as_print, "print2": as_print}, spark=spark, name="file_running_word_count", out_dir=out_dir
     )
-    return stored.select("line_id", "pos", "word", "n")
+    return kept.select("line_id", "pos", "word", "n")
 
 
 # Both sinks hold every running-count update.
@@ -118,11 +118,11 @@ def fan_out_sinks(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """
     base = out_dir or fresh_dir(spark, "fan_out_sinks")
     lines = read_text_lines(spark, table_path(base_dir, "text_lines"))
-    stored = running_words_of_lines(lines).select("line_id", "pos", "word", "n").checkpoint(eager=True)
+    kept = stored(running_words_of_lines(lines).select("line_id", "pos", "word", "n"))
     parts = []
     for sink in (1, 2):
         path = f"{base}/sink{sink}"
-        stored.write.mode("errorifexists").parquet(path)
+        kept.write.mode("errorifexists").parquet(path)
         parts.append(spark.read.parquet(path).select(F.lit(sink).alias("sink"), "*"))
     return parts[0].unionByName(parts[1])
 

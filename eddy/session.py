@@ -98,3 +98,19 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def stored(df):
+    """``df`` written once as a reliable checkpoint and read back from it.
+
+    An eager checkpoint runs the plan for its count and again to write the
+    files; caching in between makes that one computation. The cache is
+    released as soon as the checkpoint files exist, and later reads (also
+    after a lost executor) come from the checkpoint, not the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

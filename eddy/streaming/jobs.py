@@ -25,7 +25,7 @@ from eddy.operators.ingest import invalid_reason
 from eddy.operators.scan import null_safe_keys
 from eddy.plans.exports import SHARDED_CLICKS_SCHEMA
 from eddy.sinks.csv import CSV_OPTIONS, read_csv
-from eddy.session import ship_library
+from eddy.session import ship_library, stored
 from eddy.sources.socket import read_socket_stream
 from eddy.sources.tables import CLICK_LOG_SCHEMA, SOCKET_LINES_SCHEMA, TEXT_LINES_SCHEMA
 from eddy.streaming import processors as P
@@ -110,7 +110,7 @@ def stream_running_top_user(spark: SparkSession, source: str, out_dir: str) -> D
                 F.lit(carry["k"]).cast("string").alias("k"))
             best = F.greatest(best, carried)
         leaders = lead.select("seq", best.alias("_b")).select("seq", F.col("_b.k").alias("user_name"), F.col("_b.n").alias("n"))
-        leaders = leaders.checkpoint(eager=True)
+        leaders = stored(leaders)
         # The leader after the batch's last row; an empty batch passes the carried one on.
         final = F.max(F.struct(F.col("seq").alias("o"), "n", F.col("user_name").alias("k")))
         last = leaders.agg(final.alias("_l"))
