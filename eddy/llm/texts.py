@@ -63,3 +63,27 @@ def append_columns(
 
 def table(spark, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def labelled_sample(
+    documents: DataFrame,
+    label_col: str,
+    *,
+    per_class: int,
+    most_characters: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """A repeatable sample of labelled documents: ``text`` and ``label``.
+
+    About ``per_class`` documents of each label, fewer if the table has fewer,
+    chosen by a hash of the id. Null labels and texts, and texts of more than
+    ``most_characters``, are left out, so the size of the sample is bounded.
+    """
+    usable = documents.select(
+        F.xxhash64(col(id_col)).alias("_order"), col(text_col).alias("text"), col(label_col).alias("label")
+    ).where(F.col("label").isNotNull() & (F.length("text") <= most_characters))
+    counts = usable.groupBy("label").count()
+    share = F.least(F.lit(1.0), F.lit(float(per_class)) / F.col("count"))
+    chosen = F.pmod("_order", F.lit(1_000_003)) < share * 1_000_003
+    return usable.join(F.broadcast(counts), "label").where(chosen).select("text", "label")
