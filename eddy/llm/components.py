@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends are allowed and add nothing. Nodes without links are not returned.
     """
     a, b = edges.columns
-    edges = edges.select(
+    edges = edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("component")
-    ).where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+    )
     edges = stored(edges.distinct())
     while not _are_stars(edges):
         both = edges.union(edges.select(F.col("component"), F.col("node"))).toDF("node", "near")
