@@ -20,6 +20,7 @@ from eddy.llm.texts import append_columns, labelled_sample, table
 SAMPLE_PER_CLASS = 6000  # labelled documents to learn from
 SAMPLE_CHARACTERS = 50_000  # longer ones are left out of the sample
 TREES, DEPTH, BINS, RATE = 80, 4, 64, 0.15
+MEASURED = 19  # statistics of a text
 PIECE = 1 << 20  # bytes counted at once
 
 KINDS = 8  # of bytes: lower case, upper case, digit, space, line end, sentence mark, symbol, other
@@ -35,7 +36,7 @@ def statistics(text: str | None) -> list[float]:
     data = (text or "").encode("utf-8", "replace")
     words = data.split()
     if not words:
-        return [0.0] * 19
+        return [0.0] * MEASURED
     kinds, values = np.zeros(KINDS), np.zeros(256)
     for at in range(0, len(data), PIECE):
         values += np.bincount(np.frombuffer(data[at : at + PIECE], np.uint8), minlength=256)
@@ -142,7 +143,7 @@ def train(documents: DataFrame, label_col: str = "quality", *, text_col: str = "
 
     measured = append_columns(sample, make, "measured array<double>", carry=["label"]).collect()
     rows = sorted((int(r["label"]), r["measured"]) for r in measured)
-    return fit(np.array([m for _, m in rows]).reshape(len(rows), -1), np.array([y for y, _ in rows], float))
+    return fit(np.array([m for _, m in rows]).reshape(-1, MEASURED), np.array([y for y, _ in rows], float))
 
 
 def with_quality(
@@ -160,7 +161,7 @@ def with_quality(
 
     def make():
         def rows(texts):
-            measured = np.array([statistics(t) for t in texts]).reshape(len(texts), -1)
+            measured = np.array([statistics(t) for t in texts]).reshape(-1, MEASURED)
             return [shared.value.probabilities(measured).tolist()]
 
         return rows
