@@ -182,7 +182,9 @@ def fit(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> ToxicityMo
         counts = [positive_count[w] for w in positive] + [clean_count[w] for w in chosen]
         weights = _train(positive, chosen, marks, np.sqrt(np.maximum(counts, 1)))
         # Clean words that the machine takes for insults join the examples.
-        _, scores = word_scores(" ".join(negative), weights)
+        scores = np.concatenate(
+            [word_scores(" ".join(negative[k : k + 5000]), weights)[1] for k in range(0, len(negative), 5000)]
+        )
         taken = set(chosen)
         hard = [negative[k] for k in np.argsort(-scores, kind="stable")[: EXAMPLES // 8]]
         chosen += [w for w in hard if w not in taken][::-1]
@@ -212,10 +214,10 @@ def _train(
 
     values, vectors = np.linalg.eigh(dense @ dense.T)
     keep = values > 1e-4 * values[-1]
-    whiten = vectors[:, keep] / np.sqrt(values[keep])
-    x = np.vstack([against_marks(positive[k : k + 500]) for k in range(0, len(positive), 500)]
-                  + [against_marks(negative[k : k + 500]) for k in range(0, len(negative), 500)]) @ whiten
-    x = np.hstack([x, np.ones((len(x), 1))])
+    whiten = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
+    words = positive + negative
+    x = np.vstack([against_marks(words[k : k + 500]) @ whiten for k in range(0, len(words), 500)])
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     y = np.repeat([1.0, -1.0], [len(positive), len(negative)])
     theta = _squared_hinge(x, y, np.where(y > 0, POSITIVE_WEIGHT, 1.0) * weight)
     out = np.zeros(1 << TABLE_BITS, np.float32)
