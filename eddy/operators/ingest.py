@@ -26,7 +26,7 @@ def valid_clicks(df: DataFrame) -> DataFrame:
 def quarantined_clicks(df: DataFrame) -> DataFrame:
     """Invalid clicks, one per click_id: click_id, reason, user_name, url, event_ms."""
     bad = df.select("click_id", invalid_reason(df).alias("reason"), "user_name", "url", "event_ms")
-    return bad.where(F.col("reason").isNotNull()).dropDuplicates(["click_id"])
+    return distinct_clicks(bad.where(F.col("reason").isNotNull()))
 
 
 def distinct_clicks(df: DataFrame) -> DataFrame:
@@ -35,9 +35,15 @@ def distinct_clicks(df: DataFrame) -> DataFrame:
     De-duplication is an aggregate with a map-side partial step, so even a
     click delivered millions of times costs one row per task in the shuffle.
     """
-    return df.dropDuplicates(["click_id"])
+    return df.distinct()
 
 
 def new_clicks(batch: DataFrame, table: DataFrame) -> DataFrame:
-    """Clicks of ``batch`` whose click_id the table does not hold yet, once each."""
-    return distinct_clicks(batch).join(table.select("click_id"), "click_id", "left_anti")
+    """Clicks of ``batch`` whose click_id the table does not hold yet, once each.
+
+    Ids rise with time, so of a large table only the files within the batch's
+    range of ids are read.
+    """
+    low, high = batch.agg(F.min("click_id"), F.max("click_id")).first()
+    known = table.where(F.col("click_id").between(low, high)).select("click_id")
+    return distinct_clicks(batch).join(known, "click_id", "left_anti")

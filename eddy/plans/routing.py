@@ -44,11 +44,11 @@ def shard_rescale_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 def shard_shuffle(spark: SparkSession, base_dir: str, seed: int = SHUFFLE_SEED) -> DataFrame:
     """Every click to a uniformly random one of 16 shards, repeatable for a seed.
 
-    The hash input is the arrival position, so copies of one delivery are
-    separate rows that spread over shards like any others.
+    The shard is a hash of the click's id and the seed, so no data moves;
+    copies of a delivery share their shard.
     """
-    clicks = clicks_in_arrival_order(spark, base_dir)
-    return clicks.select("click_id", sharding.random_shard(F.col("seq"), SPREAD_SHARDS, seed).alias("shard"))
+    clicks = read_click_log(spark, table_path(base_dir, "click_log"))
+    return clicks.select("click_id", sharding.random_shard(F.col("click_id"), SPREAD_SHARDS, seed).alias("shard"))
 
 
 # Round-robin over 16 shards in arrival order.

@@ -25,7 +25,8 @@ def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
         .select(
             F.col("value"),
-            F.col("_metadata.file_path").alias("_path"),
+            # The path is a URI; a plus sign in it stands for itself.
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_rid"),
         )

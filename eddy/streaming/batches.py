@@ -63,6 +63,14 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` wrote to an output, or None if there is nothing."""
+    if not _path_exists(spark, path):
+        return None
+    earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    return None if earlier.isEmpty() else earlier
+
+
 class WriteByBatch:
     """foreachBatch writer sending each output of ``outputs`` to ``out_dir/<name>``.
 
@@ -86,7 +94,7 @@ class SequenceBatches:
     """foreachBatch writer that numbers rows across the whole stream.
 
     Rows get ``seq``, their 1-based position in ``order`` over all batches
-    so far: the position inside the batch (a range-partitioned numbering,
+    so far (``order`` must tell apart all rows that differ): the position inside the batch (a range-partitioned numbering,
     see ``ordering.with_sequence``) plus the rows of earlier batches, read
     from a one-row-per-batch log. Then ``outputs`` maps the numbered batch to
     named outputs. Batches must arrive in ``order``.
@@ -96,6 +104,13 @@ class SequenceBatches:
         self.out_dir, self.order, self.outputs = out_dir.rstrip("/"), list(order), outputs
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # numbering reads it twice, stateful steps may run once
+        try:
+            self._write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         log_path = f"{self.out_dir}/_rows_seen"
         log = read_log(spark, log_path, batch_id)

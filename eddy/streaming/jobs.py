@@ -10,18 +10,20 @@ arrival order for order-dependent results.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from eddy.functions.render import tuple_text
 from eddy.functions.text import tokens
 from eddy.operators import rolling
-from eddy.operators.ingest import invalid_reason
+from eddy.operators.ingest import distinct_clicks, invalid_reason, new_clicks
 from eddy.operators.scan import null_safe_keys
 from eddy.plans.exports import SHARDED_CLICKS_SCHEMA
 from eddy.sinks.csv import CSV_OPTIONS, read_csv
@@ -29,7 +31,14 @@ from eddy.session import ship_library, stored
 from eddy.sources.socket import read_socket_stream
 from eddy.sources.tables import CLICK_LOG_SCHEMA, SOCKET_LINES_SCHEMA, TEXT_LINES_SCHEMA
 from eddy.streaming import processors as P
-from eddy.streaming.batches import Lines, SequenceBatches, WriteByBatch, read_batches, read_log
+from eddy.streaming.batches import (
+    Lines,
+    SequenceBatches,
+    WriteByBatch,
+    earlier_batches,
+    read_batches,
+    read_log,
+)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CLICK_ORDER = ["arrived_us", "click_id"]
@@ -73,6 +82,10 @@ def _keyed_state(
     )
 
 
+# Repeated deliveries tie on arrival and id; their running count sets their order.
+COUNTED_ORDER = [*CLICK_ORDER, "n"]
+
+
 def _user_counts(spark: SparkSession, source: str) -> DataFrame:
     use_rocksdb(spark)
     return _keyed_state(
@@ -84,7 +97,7 @@ def _user_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_user_running_clicks(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Running click count per user over the click stream: seq, user_name, n."""
-    writer = SequenceBatches(out_dir, CLICK_ORDER, lambda d, _: {"updates": d.select("seq", "user_name", "n")})
+    writer = SequenceBatches(out_dir, COUNTED_ORDER, lambda d, _: {"updates": d.select("seq", "user_name", "n")})
     _run(_user_counts(spark, source), writer, out_dir)
     return read_batches(spark, f"{out_dir}/updates")
 
@@ -118,7 +131,7 @@ def stream_running_top_user(spark: SparkSession, source: str, out_dir: str) -> D
             last = last.select(F.greatest(F.col("_l"), F.struct(carried["o"].alias("o"), carried["n"].alias("n"), carried["k"].alias("k"))).alias("_l"))
         return {"leaders": leaders, "_leader": last.select("_l.n", "_l.o", "_l.k")}
 
-    _run(_user_counts(spark, source), SequenceBatches(out_dir, CLICK_ORDER, outputs), out_dir)
+    _run(_user_counts(spark, source), SequenceBatches(out_dir, COUNTED_ORDER, outputs), out_dir)
     return read_batches(spark, f"{out_dir}/leaders")
 
 
@@ -129,7 +142,7 @@ def stream_fan_out_sinks(spark: SparkSession, source: str, out_dir: str) -> Data
         rows = numbered.select("seq", "user_name", "n")
         return {f"sink{i}": rows.select(F.lit(i).alias("sink"), "*") for i in (1, 2)}
 
-    _run(_user_counts(spark, source), SequenceBatches(out_dir, CLICK_ORDER, outputs), out_dir)
+    _run(_user_counts(spark, source), SequenceBatches(out_dir, COUNTED_ORDER, outputs), out_dir)
     return read_batches(spark, f"{out_dir}/sink1").unionByName(read_batches(spark, f"{out_dir}/sink2"))
 
 
@@ -177,35 +190,38 @@ def stream_user_click_triples(spark: SparkSession, source: str, out_dir: str) ->
     state = _keyed_state(
         click_stream(spark, source), ["user_name"],
         P.CountWindow(3, CLICK_ORDER, ["user_name", "arrived_us", "click_id"], emit_all=True),
-        "user_name string, arrived_us long, click_id long, window_no long, n long",
+        "user_name string, arrived_us long, click_id long, window_no long, n long, ordinal long",
     )
 
     def outputs(numbered: DataFrame, _: int) -> dict:
         done = numbered.where(F.col("window_no").isNotNull())
         return {"windows": done.select("user_name", "window_no", "n", F.col("seq").alias("end_seq"))}
 
-    _run(state, SequenceBatches(out_dir, CLICK_ORDER, outputs), out_dir)
+    _run(state, SequenceBatches(out_dir, [*CLICK_ORDER, "ordinal"], outputs), out_dir)
     return read_batches(spark, f"{out_dir}/windows")
 
 
-def stream_click_ingest(spark: SparkSession, source: str, out_dir: str, dedup_horizon: str = "10 minutes") -> DataFrame:
+def stream_click_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Clean click table from the click stream: invalid rows quarantined, repeats dropped.
 
-    Copies of a delivery share every column, arrival time included, so
-    de-duplicating on (click_id, arrived_at) under a watermark on arrived_at
-    drops every repeat while letting old ids leave the state store.
+    A click is a repeat if an earlier batch has written its id, however long
+    ago, so clicks in files that land late are kept like any others. A retried
+    batch ignores its own earlier attempt.
     """
-    stream = (
-        spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-        .withWatermark("arrived_at", dedup_horizon)
-        .dropDuplicates(["click_id", "arrived_at"])
-    )
+    stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
 
-    def outputs(batch: DataFrame, _: int) -> dict:
+    def outputs(batch: DataFrame, batch_id: int) -> dict:
         reason = invalid_reason(batch)
-        clean = batch.where(reason.isNull()).select(*CLICK_LOG_SCHEMA.fieldNames())
-        bad = batch.where(reason.isNotNull()).select("click_id", reason.alias("reason"), "user_name", "url", "event_ms")
-        return {"clean": clean, "quarantine": bad}
+        found = {
+            "clean": batch.where(reason.isNull()).select(*CLICK_LOG_SCHEMA.fieldNames()),
+            "quarantine": batch.where(reason.isNotNull()).select(
+                "click_id", reason.alias("reason"), "user_name", "url", "event_ms"
+            ),
+        }
+        for name, rows in found.items():
+            earlier = earlier_batches(spark, f"{out_dir}/{name}", batch_id)
+            found[name] = distinct_clicks(rows) if earlier is None else new_clicks(rows, earlier)
+        return found
 
     _run(stream, WriteByBatch(out_dir, outputs), out_dir)
     return read_batches(spark, f"{out_dir}/clean")
@@ -340,20 +356,32 @@ def stream_watermark_progress(spark: SparkSession, source: str, out_dir: str, de
     return read_batches(spark, f"{out_dir}/progress")
 
 
+WINDOW_MS = 10_000
+
+
+def _all_windows_closed(query: StreamingQuery, started_ms: float) -> bool:
+    """Whether a trigger has begun after the last window of all rows read so far had ended."""
+    last_input_ms = last_trigger_ms = started_ms
+    for progress in query.recentProgress:
+        last_trigger_ms = datetime.fromisoformat(progress.timestamp).timestamp() * 1000
+        if progress.numInputRows:
+            last_input_ms = last_trigger_ms + progress.durationMs["triggerExecution"]
+    return last_trigger_ms > last_input_ms + WINDOW_MS
+
+
 def stream_processing_time_sliding_clicks(
-    spark: SparkSession, source: str, out_dir: str, *, run_s: float = 24.0
+    spark: SparkSession, source: str, out_dir: str
 ) -> DataFrame:
     """Per-user click counts in 10-second windows sliding by 5 seconds of the processing clock.
 
     Windows are closed by processing-time timers, each emitted once when the
-    clock passes its end. A deployment runs until cancelled; here the query
-    runs for ``run_s`` seconds of wall-clock time, long enough for the
-    landed files and for the windows they opened to close.
+    clock passes its end. The query stops when all landed files are read and
+    the last window they opened has closed.
     """
     use_rocksdb(spark)
     stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
     state = _keyed_state(
-        stream.select("user_name"), ["user_name"], P.ProcessingTimeWindows(10_000, 5_000, "user_name"),
+        stream.select("user_name"), ["user_name"], P.ProcessingTimeWindows(WINDOW_MS, 5_000, "user_name"),
         "user_name string, window_start_ms long, window_end_ms long, n long", time_mode="ProcessingTime",
     )
     shaped = state.select(
@@ -365,7 +393,9 @@ def stream_processing_time_sliding_clicks(
         .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(processingTime="1 second").start()
     )
     try:
-        query.awaitTermination(run_s)
+        started_ms = time.time() * 1000
+        while not query.awaitTermination(1) and not _all_windows_closed(query, started_ms):
+            pass
     finally:
         query.stop()
     return read_batches(spark, f"{out_dir}/windows")

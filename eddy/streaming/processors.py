@@ -67,6 +67,7 @@ class CountWindow(StatefulProcessor):
     Emits a row with ``window_no`` for each completed window. With
     ``emit_all`` every row is emitted and ``window_no`` is null except on
     the row that completes a window (a later step may need all rows).
+    ``ordinal`` is the row's position among its key's rows.
     """
 
     def __init__(self, size: int, order: Sequence[str], keep: Sequence[str], emit_all: bool = False):
@@ -86,6 +87,7 @@ class CountWindow(StatefulProcessor):
         out["window_no"] = pd.array(np.where(complete, seen // self.size, 0), dtype="Int64")
         out.loc[~complete, "window_no"] = pd.NA
         out["n"] = np.int64(self.size)
+        out["ordinal"] = seen
         yield out if self.emit_all else out[complete]
 
     def close(self) -> None:

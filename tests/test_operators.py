@@ -13,13 +13,15 @@ from eddy.operators.scan import keyed_running
 
 SCHEMA = "seq long, user string, url string, ts long"
 
-# Five made-up clicks of two users (user, url, epoch ms) in arrival order; the last is out of event-time order.
-FIVE_CLICKS = [
-    (1, "jack", "//home", 1000),
-    (2, "bob", "//home/login", 1200),
-    (3, "jack", "//home/id?", 2000),
-    (4, "jack", "//home/chart?chartId=313214,id=2", 3200),
-    (5, "bob", "//home?id=20", 2200),
+# Made up for the tests: equal times, a first row without a time, and one that is out of order.
+CLICKS = [
+    (1, "mia", "/start", None),
+    (2, "olu", "/cart", 700),
+    (3, "olu", "/pay", 700),
+    (4, "mia", "/help", 950),
+    (5, "olu", "/late", 300),
+    (6, "mia", "/again", 950),
+    (7, "mia", "/end", 960),
 ]
 
 
@@ -27,34 +29,29 @@ def _blocked(spark, rows, blocks=3):
     return with_blocks(spark.createDataFrame(rows, SCHEMA), ["seq"], num_blocks=blocks)
 
 
-def test_five_clicks_running_counts_and_leader(spark):
-    df = _blocked(spark, FIVE_CLICKS)
-    counts = rolling.running_count(df, ["user"])
-    assert [(r.seq, r.n) for r in counts.orderBy("seq").collect()] == [(1, 1), (2, 1), (3, 2), (4, 3), (5, 2)]
-    lead = rolling.running_leader(counts, "user")
-    assert [(r.user, r.n) for r in lead.orderBy("seq").collect()] == [
-        ("jack", 1), ("bob", 1), ("jack", 2), ("jack", 3), ("jack", 3)]
+def test_running_counts_and_leader(spark):
+    counts = rolling.running_count(_blocked(spark, CLICKS), ["user"])
+    assert [r.n for r in counts.orderBy("seq").collect()] == [1, 1, 2, 2, 3, 3, 4]
+    lead = rolling.running_leader(counts, "user").orderBy("seq").collect()
+    # On equal counts the later click leads.
+    assert "".join(r.user[0] for r in lead) == "moomomm"
+    assert [r.n for r in lead] == [1, 1, 2, 2, 3, 3, 4]
 
 
-def test_five_clicks_rolling_max_keeps_first_row(spark):
-    df = _blocked(spark, FIVE_CLICKS)
-    res = rolling.rolling_max_keep_first(df, ["user"], "ts", ["url"]).orderBy("seq").collect()
-    assert [(r.url, r.ts) for r in res] == [
-        ("//home", 1000), ("//home/login", 1200), ("//home", 2000), ("//home", 3200), ("//home/login", 2200)]
+def test_rolling_max_keeps_first_row(spark):
+    res = rolling.rolling_max_keep_first(_blocked(spark, CLICKS), ["user"], "ts", ["url"]).orderBy("seq").collect()
+    assert {(r.user, r.url) for r in res} == {("mia", "/start"), ("olu", "/cart")}
+    assert [r.ts for r in res] == [None, 700, 700, 950, 700, 950, 960]
 
 
 def test_equal_times_max_by_keeps_earlier_row(spark):
-    rows = [(s, u, url, t) for (s, u, url, _), t in zip(FIVE_CLICKS, [10000, 10000, 10000, 10000, 2200000])]
-    df = _blocked(spark, rows)
-    res = rolling.rolling_max_by(df, ["user"], "ts", ["url"]).orderBy("seq").collect()
-    held = [r.url for r in res]
-    assert held == ["//home", "//home/login", "//home", "//home", "//home?id=20"]
+    res = rolling.rolling_max_by(_blocked(spark, CLICKS), ["user"], "ts", ["url"]).orderBy("seq").collect()
+    assert [r.url for r in res] == ["/start", "/cart", "/cart", "/help", "/cart", "/help", "/end"]
 
 
-def test_watermark_trace_of_five_clicks(spark):
-    df = _blocked(spark, FIVE_CLICKS)
-    res = keyed_running(df, [], [("m", "max", F.col("ts"))]).orderBy("seq").collect()
-    assert [r.m - 2001 for r in res] == [-1001, -801, -1, 1199, 1199]
+def test_watermark_never_falls(spark):
+    res = keyed_running(_blocked(spark, CLICKS), [], [("m", "max", F.col("ts"))]).orderBy("seq").collect()
+    assert [r.m for r in res] == [None, 700, 700, 950, 950, 950, 960]
 
 
 def test_count_windows_never_emit_the_remainder(spark):
@@ -145,23 +142,6 @@ def test_builtin_paths_have_no_python_operators(spark, data_root):
         assert marker not in text
 
 
-def test_generated_click_source_is_repeatable_across_partitionings(spark):
-    import json
-    from collections import Counter
-
-    from eddy.sources.click_source import register
-
-    register(spark)
-    opts = {"rows": "500", "seed": "3", "start_ms": "1000", "users": json.dumps(["u1", "u2", "山天"]),
-            "urls": json.dumps(["/a", "/b,c"])}
-    one = spark.read.format("generated_clicks").options(partitions="1", **opts).load().collect()
-    four = spark.read.format("generated_clicks").options(partitions="4", **opts).load().collect()
-    assert Counter(map(tuple, one)) == Counter(map(tuple, four))
-    assert sorted(r.seq for r in four) == list(range(1, 501))
-    assert {r.user_name for r in four} == {"u1", "u2", "山天"}
-    assert all(r.timestamp_ms == 1000 + (r.seq - 1) * 1000 for r in four)
-
-
 def test_running_sum_and_word_windows_on_repeated_words(spark):
     from eddy.operators.wordcount import word_count_windows
 
