@@ -177,9 +177,10 @@ def _bits(simhash: np.ndarray) -> np.ndarray:
 
 def plan_parts(rows: int, both: np.ndarray, max_bits: int) -> list[tuple[list[int], int]]:
     """The parts to search by: each a list of bits (0 is the highest) and its threshold."""
-    share = np.diag(both) / max(rows, 1)
+    rows = max(rows, 1)
+    share = np.diag(both) / rows
     spread = np.sqrt(np.clip(share * (1 - share), 1e-9, None))
-    related = np.abs(both / max(rows, 1) - np.outer(share, share)) / np.outer(spread, spread)
+    related = np.abs(both / rows - np.outer(share, share)) / np.outer(spread, spread)
     same = np.clip(share**2 + (1 - share) ** 2, 0.5, 1)  # chance that two rows agree in a bit
     plans = []
     for count in range(1, max_bits + 2):
