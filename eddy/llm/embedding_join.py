@@ -137,11 +137,13 @@ def _blocks(distinct: DataFrame, least_cosine: float) -> DataFrame:
     )
     sides = [f"{side}{axis}" for axis in range(axes.value.shape[1]) for side in ("low", "high")]
     schema = StructType.fromDDL(
-        "part int, number int, node binary, copies binary, vector binary, "
-        + ", ".join(f"{side} double" for side in sides)
+        ", ".join(
+            ["part int, number int, node binary, copies binary, vector binary"]
+            + [f"{side} double" for side in sides]
+        )
     )
     arrow = to_arrow_schema(schema)
-    parts = math.ceil(distinct.count() / (4 * BLOCK))
+    parts = max(1, math.ceil(distinct.count() / (4 * BLOCK)))
     return stored(
         placed.repartitionByRange(parts, "cell", "node")
         .sortWithinPartitions("cell", "node")

@@ -117,24 +117,27 @@ def _first_offers(small: DataFrame, seed: int = 0) -> DataFrame:
                     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        node, small = [], []
+        tree, node, small = np.zeros(0, np.int64), np.zeros(0, np.int64), []
         for batch in [*batches, None]:
             if batch is not None:
-                node += batch.column(0).to_pylist()
-                small += batch.column(1).to_pylist()
-            while len(node) >= WINDOW or (batch is None and node):
-                rows = _unit(small[:WINDOW])
-                found = _offers(np.array(node[:WINDOW]), rows @ rows.T, NEIGHBOURS)
-                if found:
+                tree = np.append(tree, batch.column(0).to_numpy() >> PLANES)
+                node = np.append(node, batch.column(1).to_numpy())
+                small += batch.column(2).to_pylist()
+            while len(node):
+                # A window ends with its order, as the next one has the same vectors again.
+                size = min(WINDOW, int(np.searchsorted(tree, tree[0], "right")))
+                if size == len(node) and size < WINDOW and batch is not None:
+                    break
+                rows = _unit(small[:size])
+                if found := _offers(node[:size], rows @ rows.T, NEIGHBOURS):
                     yield pa.RecordBatch.from_pylist(found)
-                node, small = node[WINDOW:], small[WINDOW:]
+                tree, node, small = tree[size:], node[size:], small[size:]
 
     placed = small.select("node", "small").mapInArrow(place, "place long, node long, small binary")
     parts = max(1, small.count() * TREES // (4 * WINDOW))
     return (
         placed.repartitionByRange(parts, "place", "node")
         .sortWithinPartitions("place", "node")
-        .select("node", "small")
         .mapInArrow(compare, OFFERED)
     )
 
