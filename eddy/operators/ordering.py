@@ -7,9 +7,9 @@ per block. The result is a dense 1-based position (``seq``) and the block
 number, which later prefix scans reuse as their unit of parallel work.
 
 The range partitioner draws its bounds from a sample, so two evaluations of
-the same range shuffle can disagree about block edges. Both operators
-therefore write the partitioned rows once as a reliable checkpoint (in the
-session's checkpoint directory) and derive everything from that copy. This
+the same range shuffle can disagree about block edges. The partitioned rows
+are therefore written once as a reliable checkpoint (in the session's
+checkpoint directory) and everything is derived from that copy. This
 also cuts the lineage: a lost executor re-reads the checkpoint, not the input.
 """
 
@@ -30,27 +30,23 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def with_blocks(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    *,
-    block_col: str = "block",
-    num_blocks: int | None = None,
-    tiebreak: str | None = None,
+def in_blocks(
+    df: DataFrame, order: Sequence[str | Column], *, block_col: str = "block", num_blocks: int | None = None
 ) -> DataFrame:
     """Range-partition ``df`` by ``order`` and record each row's block number.
 
     Blocks are ordered: every row of block ``b`` precedes every row of block
     ``b + 1``. The range partitioner samples the keys, so blocks stay even
-    when time or ids are skewed. ``tiebreak`` names a column that separates
-    identical rows, so that even a large group of copies spreads over blocks.
+    when time or ids are skewed. Store the result, or what is made from it row
+    by row, before it is read twice, as each evaluation draws its own bounds.
     """
-    n = num_blocks or blocks_for(df)
-    keys = _cols(order) + ([F.col(tiebreak)] if tiebreak else [])
-    ranged = df.repartitionByRange(n, *keys).withColumn(block_col, F.spark_partition_id())
-    if tiebreak:
-        ranged = ranged.drop(tiebreak)
-    return stored(ranged)
+    ranged = df.repartitionByRange(num_blocks or blocks_for(df), *_cols(order))
+    return ranged.withColumn(block_col, F.spark_partition_id())
+
+
+def with_blocks(df: DataFrame, order: Sequence[str | Column], *, num_blocks: int | None = None) -> DataFrame:
+    """``df`` in ordered blocks, stored."""
+    return stored(in_blocks(df, order, num_blocks=num_blocks))
 
 
 def with_sequence(
@@ -61,13 +57,15 @@ def with_sequence(
     block_col: str = "block",
     num_blocks: int | None = None,
     tiebreak: str | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``seq``, the dense 1-based position of each row in ``order``.
 
     Rows that tie on ``order`` are numbered consecutively in an arbitrary
     order, which is only safe when such rows are identical (copies). The plan
     has one range shuffle of the data plus an aggregate of one row per block;
-    the offsets table is broadcast, and its size is the block count.
+    the offsets table is broadcast, and its size is the block count. ``keep``
+    names the columns to carry; others are neither shuffled nor stored.
     """
     n = num_blocks or blocks_for(df)
     keys = _cols(order) + ([F.col(tiebreak)] if tiebreak else [])
@@ -78,7 +76,9 @@ def with_sequence(
         .withColumn(rowid, F.monotonically_increasing_id())
         .withColumn(block_col, F.shiftright(F.col(rowid), _ROW_BITS).cast("int"))
     )
-    if tiebreak:
+    if keep is not None:
+        ranged = ranged.select(*keep, rowid, block_col)
+    elif tiebreak:
         ranged = ranged.drop(tiebreak)
     ranged = stored(ranged)
     sizes = ranged.groupBy(block_col).agg(F.count(F.lit(1)).alias("_eddy_size"))

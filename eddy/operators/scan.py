@@ -111,3 +111,27 @@ def keyed_running(
         out = out.withColumn(name, _combine(kind, F.col(f"_eddy_car_{name}"), F.col(f"_eddy_loc_{name}")))
     drop = [*kcols] + [f"_eddy_{p}_{name}" for name, _, _ in aggs for p in ("in", "loc", "car")]
     return out.drop(*drop)
+
+
+def keyed_previous(
+    df: DataFrame, keys: Sequence[str], fields: Sequence[str], *, out: str = "previous",
+    order_col: str = "seq", block_col: str = "block",
+) -> DataFrame:
+    """Add the struct ``out``: ``fields`` of the key's row before this one, null at its first row.
+
+    Works in blocks like ``keyed_running``: a key's first row in a block looks
+    at the key's last row in an earlier one.
+    """
+    work, kcols = null_safe_keys(df, keys)
+    part = [*kcols, block_col]
+    row = F.struct(order_col, *fields)
+    local = work.withColumn("_eddy_before", F.lag(row).over(Window.partitionBy(*part).orderBy(order_col)))
+    last = work.groupBy(*part).agg(F.max(row).alias("_eddy_last"))
+    carry = last.select(
+        *part, F.lag("_eddy_last").over(Window.partitionBy(*kcols).orderBy(block_col)).alias("_eddy_carry")
+    )
+    return (
+        local.join(carry, part)
+        .withColumn(out, F.coalesce("_eddy_before", "_eddy_carry"))
+        .drop(*kcols, "_eddy_before", "_eddy_carry")
+    )

@@ -31,7 +31,7 @@ def user_running_clicks(spark: SparkSession, base_dir: str, out_dir: str | None
     Each update is also printed to the line sink ``reduce`` as
     ``reduce::<shard>> (user,n)``.
     """
-    clicks = clicks_in_arrival_order(spark, base_dir)
+    clicks = clicks_in_arrival_order(spark, base_dir, ["user_name"])
     counts = rolling.running_count(clicks, ["user_name"]).select("seq", "user_name", "n", "block")
     kept = deliver(
         counts,
@@ -58,7 +58,7 @@ def running_top_user(spark: SparkSession, base_dir: str, out_dir: str | None = N
     those updates (a tie goes to the later update). Counts print with label
     ``reduce:`` and leaders with ``lastReduce:``.
     """
-    clicks = clicks_in_arrival_order(spark, base_dir)
+    clicks = clicks_in_arrival_order(spark, base_dir, ["user_name"])
     counts = rolling.running_count(clicks, ["user_name"]).select("seq", "user_name", "n", "block")
     stored_counts = deliver(
         counts,
@@ -109,7 +109,7 @@ SELECT seq, url, row_number() OVER (PARTITION BY url ORDER BY seq) AS n FROM s""
 
 def url_running_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every click emits the count of clicks on its URL so far (seq, url, n)."""
-    clicks = clicks_in_arrival_order(spark, base_dir)
+    clicks = clicks_in_arrival_order(spark, base_dir, ["url"])
     return rolling.running_count(clicks, ["url"]).select("seq", "url", "n")
 
 
@@ -182,7 +182,7 @@ SELECT user_name, k // 3 AS window_no, CAST(3 AS BIGINT) AS n, seq AS end_seq FR
 
 def user_click_triples(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per complete window of three clicks of a user, in arrival order."""
-    clicks = clicks_in_arrival_order(spark, base_dir)
+    clicks = clicks_in_arrival_order(spark, base_dir, ["user_name"])
     return rolling.count_windows(clicks, ["user_name"], 3)
 
 
@@ -231,7 +231,7 @@ def late_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     A late row never raises the running maximum, so the inclusive maximum
     equals the maximum of earlier rows exactly for late rows.
     """
-    clicks = clicks_in_arrival_order(spark, base_dir)
+    clicks = clicks_in_arrival_order(spark, base_dir, ["click_id", "user_name", "event_ms"])
     traced = keyed_running(clicks, [], [("_max_ms", "max", F.col("event_ms"))])
     wm = F.col("_max_ms") - F.lit(OUT_OF_ORDER_MS + 1)
     return traced.where(F.col("event_ms").isNotNull() & (F.col("event_ms") <= wm)).select(
@@ -249,7 +249,7 @@ SELECT seq, 'Event{{user=''' || coalesce(user_name, 'null') || ''', url=''' || c
 
 def rendered_click_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every click as ``Event{user='…', url='…', timestamp='…'}``, written to a text sink."""
-    clicks = clicks_in_arrival_order(spark, base_dir)
+    clicks = clicks_in_arrival_order(spark, base_dir, ["user_name", "url", "event_ms"])
     res = clicks.select("seq", event_text(F.col("user_name"), F.col("url"), F.col("event_ms")).alias("line"))
     return deliver(
         res,
@@ -268,7 +268,7 @@ SELECT seq, 'reduce::' || (source_shard + 1) || '> (' || coalesce(user_name, 'nu
 
 def labelled_print_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running per-user counts as ``reduce::<shard>> (user,n)`` lines, shard = source_shard + 1."""
-    clicks = clicks_in_arrival_order(spark, base_dir)
+    clicks = clicks_in_arrival_order(spark, base_dir, ["user_name", "source_shard"])
     counts = rolling.running_count(clicks, ["user_name"])
     res = counts.select(
         "seq",
@@ -288,9 +288,10 @@ def repeated_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Click ids delivered more than once, with the number of copies and the user."""
     clicks = read_click_log(spark, table_path(base_dir, "click_log"))
     return (
-        clicks.groupBy("click_id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.max("user_name").alias("user_name"))
+        clicks.groupBy("click_id", "user_name")  # copies are equal in every column
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
+        .select("click_id", "copies", "user_name")
     )
 
 

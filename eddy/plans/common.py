@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from eddy.session import fresh_dir, stored
 from eddy.sinks.lines import write_lines
 from eddy.sources.tables import (
     CLICK_ARRIVAL_ORDER,
+    CLICK_COLUMNS,
     ROW_TAG,
     SOCKET_ARRIVAL_ORDER,
     read_click_log,
@@ -19,15 +20,17 @@ from eddy.sources.tables import (
 )
 
 
-def clicks_in_arrival_order(spark: SparkSession, base_dir: str, num_blocks: int | None = None) -> DataFrame:
-    """The click log with ``seq`` (1-based arrival position) and ``block``.
+def clicks_in_arrival_order(
+    spark: SparkSession, base_dir: str, columns: Sequence[str] = CLICK_COLUMNS, num_blocks: int | None = None
+) -> DataFrame:
+    """The named columns of the click log with ``seq`` (1-based arrival position) and ``block``.
 
     Arrival order is arrived_at, then click_id; identical copies take
     consecutive positions. Copies are told apart by their file position only
     to spread them over blocks.
     """
     raw = read_click_log(spark, table_path(base_dir, "click_log"), tag_rows=True)
-    return with_sequence(raw, CLICK_ARRIVAL_ORDER, tiebreak=ROW_TAG, num_blocks=num_blocks)
+    return with_sequence(raw, CLICK_ARRIVAL_ORDER, tiebreak=ROW_TAG, num_blocks=num_blocks, keep=columns)
 
 
 def socket_lines_in_order(spark: SparkSession, base_dir: str, num_blocks: int | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ SELECT click_id, source_shard, rank, CAST(source_shard * 2 + rank % 2 AS INTEGER
 
 def shard_rescale_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split each of the source shards round-robin into two output shards."""
-    clicks = clicks_in_arrival_order(spark, base_dir)
+    clicks = clicks_in_arrival_order(spark, base_dir, ["click_id", "source_shard"])
     return sharding.rescale_split(clicks, "source_shard", SPLIT_FACTOR).select("click_id", "source_shard", "rank", "shard")
 
 
@@ -57,7 +57,7 @@ REBALANCE_SQL = f"{_SEQ_CTE}\nSELECT seq, click_id, CAST((seq - 1) % 16 AS INTEG
 
 def shard_rebalance(spark: SparkSession, base_dir: str) -> DataFrame:
     """All clicks dealt round-robin over 16 shards in arrival order."""
-    clicks = clicks_in_arrival_order(spark, base_dir)
+    clicks = clicks_in_arrival_order(spark, base_dir, ["click_id"])
     return clicks.select("seq", "click_id", sharding.round_robin(F.col("seq"), SPREAD_SHARDS).alias("shard"))
 
 
@@ -98,7 +98,7 @@ def string_rescale_shards(spark: SparkSession, base_dir: str, out_dir: str | Non
     res = lines.select("recv_id", "line", sharding.round_robin(F.col("seq"), STRING_SHARDS).alias("shard"))
 
     def printed(d: DataFrame) -> DataFrame:
-        return sharding.lay_out(d, STRING_SHARDS).select(
+        return d.select(
             F.concat((F.col("shard") + 1).cast("string"), F.lit("> "), F.col("line")).alias("line"), "shard"
         )
 

@@ -1,8 +1,8 @@
 """Jobs over text lines: word counts, running word counts, tokens, sinks.
 
 Tokens follow ``eddy.functions.text``: a Java split on the single space.
-Lines are ordered by line_id (equal to file_path, then line_no) and tokens by
-their 0-based position inside the line.
+Lines are ordered by line_id, or by file_path and line_no, and tokens by their
+0-based position inside the line.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from eddy.functions.render import print_prefix, tuple_text
 from eddy.functions.text import split_tokens_py, tokens
 from eddy.functions.udf import tokenize_with
 from eddy.operators.approx import approx_distinct, heavy_hitters
-from eddy.operators.ordering import with_blocks
+from eddy.operators.ordering import in_blocks
 from eddy.operators.wordcount import running_word_count, word_totals
 from eddy.plans.common import deliver
-from eddy.session import fresh_dir, stored
+from eddy.session import blocks_for, fresh_dir, stored
 from eddy.sources.tables import read_socket_lines, read_text_lines, table_path
+from eddy.sources.text_files import read_text_folder
 
 # Tokens of every line as a Java split on one space would give them.
 _TOKENS_CTE = """WITH a AS (SELECT *, CASE WHEN line = '' THEN ['']
@@ -62,34 +63,37 @@ def line_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokens(lines, "line", ["line_id"])
 
 
-# Running count per word in (line_id, pos) order.
+# Running count per word over text files that hold the lines of text_lines, in the order of path, line and position.
 RUNNING_WORD_COUNT_SQL = (
-    _TOKENS_CTE.format(table="text_lines")
-    + "\nSELECT line_id, CAST(pos AS INTEGER) AS pos, word, "
-    + "row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS n FROM t"
+    _TOKENS_CTE.format(table="(SELECT * REPLACE (regexp_replace(line, chr(13) || '$', '') AS line) FROM text_lines)")
+    + "\nSELECT file_path, line_no, CAST(pos AS INTEGER) AS pos, word, "
+    + "row_number() OVER (PARTITION BY word ORDER BY file_path, line_no, pos) AS n FROM t"
 )
 
 
-def running_words_of_lines(lines: DataFrame, *, num_blocks: int | None = None) -> DataFrame:
-    """Running word counts of a line table (line_id, line): line_id, pos, word, n, block.
+def running_words_of_lines(lines: DataFrame, order: list[str], *, num_blocks: int | None = None) -> DataFrame:
+    """Running word counts of a table with ``line``: the ``order`` columns, pos, word, n, block.
 
-    Lines are range-partitioned by line_id into ordered blocks first, then
-    tokenized inside each block, so a very long line or a very frequent word
-    never lands whole in one task.
+    Lines are range-partitioned by ``order`` into ordered blocks first, then
+    tokenized inside each block and stored, so a very frequent word never
+    lands whole in one task and each line is tokenized once.
     """
-    blocked = with_blocks(lines.select("line_id", "line"), ["line_id"], num_blocks=num_blocks)
-    words = tokens(blocked, "line", ["line_id", "block"], token_col="word")
-    return running_word_count(words, ["line_id", "pos"])
+    blocked = in_blocks(lines.select(*order, "line"), order, num_blocks=num_blocks)
+    words = stored(tokens(blocked, "line", [*order, "block"], token_col="word"))
+    return running_word_count(words, [*order, "pos"])
 
 
-def file_running_word_count(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """For every token, its word's count so far (line_id, pos, word, n).
+def file_running_word_count(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """For every token of the text files below ``folder``, its word's count so far.
 
-    Every update goes to two line sinks, ``print1`` and ``print2``, as
-    ``<shard>> (word,n)``.
+    Columns file_path (relative to ``folder``), line_no, pos, word and n; the
+    count runs in the order of the first three. Every update goes to two line
+    sinks, ``print1`` and ``print2``, as ``<shard>> (word,n)``.
     """
-    lines = read_text_lines(spark, table_path(base_dir, "text_lines"))
-    counts = running_words_of_lines(lines).select("line_id", "pos", "word", "n", "block")
+    order = ["file_path", "line_no"]
+    size = blocks_for(spark.read.option("recursiveFileLookup", "true").text(folder))
+    counts = running_words_of_lines(read_text_folder(spark, folder), order, num_blocks=size)
+    counts = counts.select(*order, "pos", "word", "n", "block")
 
     def as_print(d: DataFrame) -> DataFrame:
         return d.select(F.concat(print_prefix(None, F.col("block")), tuple_text(F.col("word"), F.col("n"))).alias("line"))
@@ -97,7 +101,7 @@ def file_running_word_count(spark: SparkSession, base_dir: str, out_dir: str | N
     kept = deliver(
         counts, {"print1": as_print, "print2": as_print}, spark=spark, name="file_running_word_count", out_dir=out_dir
     )
-    return kept.select("line_id", "pos", "word", "n")
+    return kept.drop("block")
 
 
 # Both sinks hold every running-count update.
@@ -118,7 +122,7 @@ def fan_out_sinks(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """
     base = out_dir or fresh_dir(spark, "fan_out_sinks")
     lines = read_text_lines(spark, table_path(base_dir, "text_lines"))
-    kept = stored(running_words_of_lines(lines).select("line_id", "pos", "word", "n"))
+    kept = stored(running_words_of_lines(lines, ["line_id"]).select("line_id", "pos", "word", "n"))
     parts = []
     for sink in (1, 2):
         path = f"{base}/sink{sink}"

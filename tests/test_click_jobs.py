@@ -43,11 +43,21 @@ def test_running_counts_are_printed_with_label(spark, small_dir, scratch_dir):
     assert all(re.match(r"^reduce::\d+> \(.*,\d+\)$", line, re.S) for line in lines), lines[:3]
 
 
-def test_text_running_counts_reach_both_sinks(spark, small_dir, scratch_dir):
+def test_text_running_counts_reach_both_sinks(spark, scratch_dir):
+    import os
+
     from eddy.plans import text
 
+    os.makedirs(f"{scratch_dir}/files/a b")
+    with open(f"{scratch_dir}/files/a b/é.txt", "w", encoding="utf-8", newline="") as file:
+        file.write("b a\r\n\na  a \n")
     out = f"{scratch_dir}/words"
-    rows = text.file_running_word_count(spark, small_dir, out_dir=out).count()
+    counts = text.file_running_word_count(spark, f"{scratch_dir}/files", out_dir=out).collect()
+    assert sorted(tuple(r) for r in counts) == [
+        ("a b/é.txt", 1, 0, "b", 1), ("a b/é.txt", 1, 1, "a", 1), ("a b/é.txt", 2, 0, "", 1),
+        ("a b/é.txt", 3, 0, "a", 2), ("a b/é.txt", 3, 1, "", 2), ("a b/é.txt", 3, 2, "a", 3),
+    ]
+    rows = len(counts)
     first = sorted(r.value for r in spark.read.option("lineSep", "\n").text(f"{out}/print1").collect())
     second = sorted(r.value for r in spark.read.option("lineSep", "\n").text(f"{out}/print2").collect())
     assert len(first) == rows and first == second

@@ -192,3 +192,31 @@ def test_single_partition_exchanges_only_over_block_tables(spark, data_root):
     assert singles
     for i in singles:
         assert "Aggregate" in lines[i + 1], lines[i : i + 2]
+
+
+def test_hooks_keep_large_longs_next_to_nulls(spark):
+    from pyspark.sql import types as T
+
+    from eddy.functions.udf import Accumulator, aggregate_with, fold_by_key
+
+    class Largest(Accumulator):
+        def create(self):
+            return None
+
+        def add(self, acc, row):
+            return self.merge(acc, row["v"])
+
+        def merge(self, a, b):
+            return max((x for x in (a, b) if x is not None), default=None)
+
+        def result(self, acc):
+            return acc
+
+    big = 2**53
+    rows = [(1, big, big + 1), (2, big + 1, None), (3, None, big + 3), (4, big + 1, big + 5)]
+    df = with_blocks(spark.createDataFrame(rows, "seq long, k long, v long"), ["seq"], num_blocks=2)
+    got = aggregate_with(df, ["k"], Largest(), ["v"], state_type="long", result_type="long", out="top").collect()
+    assert {r.k: r.top for r in got} == {big: big + 1, big + 1: big + 5, None: big + 3}
+    state = T.StructType([T.StructField("last", T.LongType())])
+    folded = fold_by_key(df, ["k"], lambda r: (r["v"],), lambda x, y: y, state).collect()
+    assert {r.seq: (r.k, r["last"]) for r in folded} == {seq: (k, v) for seq, k, v in rows}

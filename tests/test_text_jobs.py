@@ -13,7 +13,6 @@ CASES = [
     ("batch_word_count", text.WORD_TOTALS_SQL),
     ("word_count_per_file", text.FILE_WORD_TOTALS_SQL),
     ("line_tokens", text.LINE_TOKENS_SQL),
-    ("file_running_word_count", text.RUNNING_WORD_COUNT_SQL),
     ("fan_out_sinks", text.FAN_OUT_RUNNING_WORD_COUNT_SQL),
     ("udtf_tokenize", text.SOCKET_LINE_TOKENS_SQL),
 ]
