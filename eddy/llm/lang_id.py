@@ -80,14 +80,19 @@ class LanguageModel:
 
 def fit(texts: Sequence[str], languages: Sequence[str], seed: int = 0) -> LanguageModel:
     """Cluster the texts of each language; texts without letters teach nothing."""
-    known = [(c, lang) for t, lang in zip(texts, languages) if (c := gram_counts(t)) is not None]
+    vectors, known = np.zeros((len(texts), DIMENSIONS), np.float32), []
+    for text, lang in zip(texts, languages):
+        if (counts := gram_counts(text)) is not None:
+            vectors[len(known)] = counts
+            known.append(lang)
     if not known:
         return LanguageModel(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [], np.zeros(0))
-    counts = np.array([c for c, _ in known], np.float32)
-    label = np.array([lang for _, lang in known])
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    vectors = np.log1p(counts) * rarity.astype(np.float32)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors, label = vectors[: len(known)], np.array(known)
+    rarity = np.log((1 + len(known)) / (1 + np.count_nonzero(vectors, axis=0))) + 1
+    # In place, as this is the largest table that training holds.
+    np.log1p(vectors, out=vectors)
+    vectors *= rarity.astype(np.float32)
+    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
     centroids, names, reach = [], [], []
     for name in sorted(set(label)):
         own = vectors[label == name]
