@@ -63,7 +63,14 @@ def line_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokens(lines, "line", ["line_id"])
 
 
-# Running count per word over text files that hold the lines of text_lines, in the order of path, line and position.
+# Running count per word in (line_id, pos) order.
+LINE_RUNNING_WORD_COUNT_SQL = (
+    _TOKENS_CTE.format(table="text_lines")
+    + "\nSELECT line_id, CAST(pos AS INTEGER) AS pos, word, "
+    + "row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS n FROM t"
+)
+
+# The same over text files that hold the lines of text_lines, in the order of path, line and position.
 RUNNING_WORD_COUNT_SQL = (
     _TOKENS_CTE.format(table="(SELECT * REPLACE (regexp_replace(line, chr(13) || '$', '') AS line) FROM text_lines)")
     + "\nSELECT file_path, line_no, CAST(pos AS INTEGER) AS pos, word, "

@@ -227,6 +227,50 @@ def stream_click_ingest(spark: SparkSession, source: str, out_dir: str) -> DataF
     return read_batches(spark, f"{out_dir}/clean")
 
 
+HOUR_MS = 3_600_000
+
+# Clicks and visitors per URL and hour of event time, each click once.
+HOURLY_URL_TOTALS_SQL = """WITH d AS (SELECT DISTINCT click_id, user_name, url, event_ms FROM click_log
+  WHERE user_name IS NOT NULL AND event_ms IS NOT NULL)
+SELECT make_timestamp((event_ms - (event_ms % 3600000 + 3600000) % 3600000) * 1000) AS hour_start, url,
+  count(*) AS clicks, count(DISTINCT user_name) AS users
+FROM d GROUP BY ALL"""
+
+
+def stream_hourly_url_totals(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Clicks and visitors per URL and hour of event time, kept up to date by every micro-batch.
+
+    A batch stores its new clicks and counts again the hours and URLs that
+    they fall in, so a click counts in its hour however late it arrives. The
+    latest count of each hour and URL holds. A retried batch replaces its own
+    clicks and counts.
+    """
+    stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    known = stream.where("user_name IS NOT NULL AND event_ms IS NOT NULL").select(
+        "click_id", "user_name", "url", (F.col("event_ms") - F.pmod("event_ms", F.lit(HOUR_MS))).alias("hour_ms")
+    )
+
+    def outputs(batch: DataFrame, batch_id: int) -> dict:
+        earlier = earlier_batches(spark, f"{out_dir}/clicks", batch_id)
+        clicks = counted = distinct_clicks(batch)
+        if earlier is not None:
+            clicks = stored(new_clicks(batch, earlier))
+            touched = clicks.select(F.col("hour_ms").alias("hour"), F.col("url").alias("page")).distinct()
+            again = earlier.join(
+                touched, (F.col("hour_ms") == F.col("hour")) & F.col("url").eqNullSafe(F.col("page")), "left_semi"
+            )
+            counted = clicks.unionByName(again.select(*clicks.columns))
+        totals = counted.groupBy("hour_ms", "url").agg(
+            F.count("*").alias("clicks"), F.count_distinct("user_name").alias("users")
+        )
+        return {"clicks": clicks, "totals": totals}
+
+    _run(known, WriteByBatch(out_dir, outputs), out_dir)
+    latest = F.max(F.struct("batch_id", "clicks", "users")).alias("now")
+    totals = spark.read.parquet(f"{out_dir}/totals").groupBy("hour_ms", "url").agg(latest)
+    return totals.select(F.timestamp_millis("hour_ms").alias("hour_start"), "url", "now.clicks", "now.users")
+
+
 def stream_sharded_csv_sink(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Clicks streamed into headerless CSV, one folder per source shard, read back.
 
