@@ -1,7 +1,7 @@
 """One-pass sketches with bounded memory: heavy hitters, quantiles, distinct counts.
 
 Quantiles and distinct counts use Spark's own mergeable sketches
-(``percentile_approx`` and HyperLogLog++ in ``approx_count_distinct``).
+(``percentile_approx`` and ``hll_sketch_agg``).
 Heavy hitters use Misra-Gries summaries: each task folds its Arrow batches
 into at most ``k`` counters, summaries are added key-wise, and the merged
 summary is reduced by its (k+1)-th largest counter. Every estimate is then
@@ -64,6 +64,11 @@ def approx_quantiles(value: Column, probabilities: list[float], *, accuracy: int
     return F.percentile_approx(value, probabilities, accuracy)
 
 
-def approx_distinct(value: Column, *, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ distinct-count estimate with relative standard deviation ``rsd``."""
-    return F.approx_count_distinct(value, rsd)
+def approx_distinct(value: Column, *, log_size: int = 14) -> Column:
+    """HyperLogLog estimate of the distinct non-null values, within about 1 % for 2^14 buckets.
+
+    The sketch of a group starts small and grows with its values. It takes
+    hashes, as it would pass over empty strings.
+    """
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(log_size)))

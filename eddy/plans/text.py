@@ -164,7 +164,7 @@ def approx_heavy_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_words_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated number of distinct words in each file (HyperLogLog++, 1 % deviation)."""
+    """Estimated number of distinct words in each file (HyperLogLog, 1 % deviation)."""
     return _line_tokens(spark, base_dir).groupBy("file_path").agg(
         approx_distinct(F.col("word")).alias("est_distinct")
     )

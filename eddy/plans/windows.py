@@ -133,7 +133,7 @@ def approx_click_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def approx_users_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per hour of event time: exact clicks and estimated distinct users (HyperLogLog++)."""
+    """Per hour of event time: exact clicks and estimated distinct users (HyperLogLog)."""
     clicks = _clicks(spark, base_dir).where(F.col("event_ms").isNotNull() & F.col("user_name").isNotNull())
     return (
         clicks.groupBy(F.window(event_time(F.col("event_ms")), "1 hour").alias("_w"))
