@@ -33,7 +33,7 @@ SPELLINGS = {
     b"https": b"http",
 }
 SPELLED = re.compile(rb"\b(?:" + b"|".join(SPELLINGS) + rb")\b")
-#: A copyright statement at a line's start: marks, years and holder.
+#: A copyright statement at a line's start: marks, years and holder, up to the sentence's end or a notice.
 COPYRIGHT = re.compile(
     r"""^(?P<margin>[\t\r\ \#*/;!%<>-]*+)
     (?:
@@ -43,8 +43,13 @@ COPYRIGHT = re.compile(
             | (?:copyright|\(c\))[\s:,]*(?:by[^\S\n]+)?(?:\d{4}|[\[<{])
             | (?-i:Copyright)[^\S\n]+(?:by[^\S\n]+)?(?!(?:licen[cs]e|notice|holder|owner|law)s?\b)(?-i:[A-Z])
         )
-        [^\n]*
-        | all\ rights\ reserved\b[^\n]*
+        [^\n]*?
+        (?:(?<!\b\w)\.(?=\s|$)(?![^\S\n]+(?:and|or|&)\b)
+            | (?=\b(?:licen[cs]ed|released|distributed|permission|redistribution|spdx|all\ rights\ reserved)\b)
+            | (?=\bthis\ (?:work|program|software|project|file|source|library)\b)
+            | $)
+        (?:[^\S\n]*all\ rights\ reserved\b[.,;]?)?
+        | all\ rights\ reserved\b[.,;]?
     )""",
     re.M | re.I | re.X,
 )
