@@ -1,4 +1,4 @@
-"""From raw documents to token counts of a training mix.
+"""From raw documents to the encoded texts of a training mix.
 
 Toxic documents go, one document of each near-duplicate group stays, secrets
 are blanked out, sources are brought to their target weights, and what remains
@@ -61,8 +61,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token count and digests of every document of the mix, after a full encode and decode."""
-    return bpe.with_token_digests(docs, bpe.default_vocabulary(), carry=["doc_id", "source"])
+    """Token ids of every document of the mix, with their count and digests of ids and decoded text."""
+    return bpe.with_checked_ids(docs, bpe.default_vocabulary(), carry=["doc_id", "source"])
 
 
 STAGES = [

@@ -22,7 +22,7 @@ import hashlib
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -231,6 +231,9 @@ class Codec:
         return iter(self.spelled[node])
 
 
+DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+
 def with_token_ids(
     df: DataFrame, vocabulary: str, *, text_col: str = "text", carry: list[str] | None = None
 ) -> DataFrame:
@@ -269,8 +272,14 @@ def with_token_digests(
     32-bit integers; ``decoded_sha256`` over the decoded text in UTF-8. Equal
     to hashing the results of encoding and decoding, without moving them.
     """
-    outputs = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return _append(df, vocabulary, outputs, _digests, text_col, carry)
+    return _append(df, vocabulary, DIGESTS, _digests, text_col, carry)
+
+
+def with_checked_ids(
+    df: DataFrame, vocabulary: str, *, text_col: str = "text", carry: list[str] | None = None
+) -> DataFrame:
+    """Append ``ids`` and what ``with_token_digests`` gives of them, from one encoding."""
+    return _append(df, vocabulary, f"{DIGESTS}, ids array<int>", _checked_ids, text_col, carry)
 
 
 def _ids_only(codec: Codec, texts: list[str | None]) -> list[list]:
@@ -278,9 +287,17 @@ def _ids_only(codec: Codec, texts: list[str | None]) -> list[list]:
 
 
 def _digests(codec: Codec, texts: list[str | None]) -> list[list]:
+    return _digests_of(codec, (codec.encode(text or "") for text in texts))
+
+
+def _checked_ids(codec: Codec, texts: list[str | None]) -> list[list]:
+    encoded = [codec.encode(text or "") for text in texts]
+    return [*_digests_of(codec, encoded), [array("i", ids) for ids in encoded]]
+
+
+def _digests_of(codec: Codec, encoded: Iterable[bytes]) -> list[list]:
     counts, ids_digests, text_digests = [], [], []
-    for text in texts:
-        ids = codec.encode(text or "")
+    for ids in encoded:
         counts.append(len(ids) // 4)
         ids_digests.append(hashlib.sha256(ids).hexdigest())
         text_digests.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
