@@ -47,15 +47,19 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix reads them: not at all, once or twice.
 
-    A document of which the mix takes a part is read whole if that is half of
-    it or more. Documents without words are not part of any mix.
+    Where the mix takes only some words of a document, its last copy ends
+    after these. Documents without words are not part of any mix.
     """
-    mix = source_mix.mix_sources(docs).where("taken > 0")
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    mix = source_mix.mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
+    left = F.col("taken") - F.col("size") * F.col("earlier")
+    part = left < F.col("size")
+    copies = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
     return (
         docs.select(COLUMNS)
-        .join(mix.select("doc_id", times.alias("times")).where("times > 0"), "doc_id")
-        .withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .join(mix, "doc_id")
+        .withColumn("earlier", F.explode(copies))
+        .withColumn("text", F.when(part, source_mix.first_words(F.col("text"), left)).otherwise(F.col("text")))
+        .withColumn("n_chars", F.when(part, F.length("text").cast("long")).otherwise(F.col("n_chars")))
         .select(COLUMNS)
     )
 

@@ -33,6 +33,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its word number ``count`` (at least 1), white space kept."""
+    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    return F.array_join(F.slice(pieces, F.lit(1), count.cast("int")), "")
+
+
 def source_targets(
     sizes: DataFrame, weights: Sequence[float], share: float, most: float
 ) -> DataFrame:

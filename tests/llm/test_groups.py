@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eddy.llm import components, embedding_join, neighbours, simhash, source_mix
 
 
@@ -140,3 +141,14 @@ def test_mix_meets_its_targets(spark):
         expected = 2 * sizes[s] if s in capped else level * weights[s]
         assert abs(target[s] - expected) < 1e-6 * total and abs(taken[s] - expected) <= 3
     assert source_mix.mix_sources(table.limit(0)).count() == 0
+
+
+def test_mixed_documents_have_the_words_that_the_mix_takes(spark):
+    rows = [(1, " one\n two  three four " * 50, "x", "a", 0), (2, "w " * 3000, "x", "b", 0), (3, "v\tv\n" * 2000, "x", "c", 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    taken = {r["doc_id"]: r["taken"] for r in source_mix.mix_sources(documents).collect()}
+    words, texts = dict.fromkeys(taken, 0), {r[0]: r[1] for r in rows}
+    for r in corpus_pipeline.mix_to_weights(spark, documents, "").collect():
+        words[r["doc_id"]] += len(r["text"].split())
+        assert texts[r["doc_id"]].startswith(r["text"])
+    assert words == taken and any(n % len(texts[k].split()) for k, n in taken.items())
