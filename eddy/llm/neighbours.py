@@ -8,8 +8,8 @@ end when few lists change. A query then starts at some vectors and moves over
 the graph, always expanding the best ones found that it has not expanded yet,
 until no better ones turn up.
 
-The graph works on vectors rounded to one byte per component; the results are
-ranked by the exact cosine of the original vectors. Equal vectors are one node.
+The graph works on 32-bit unit vectors; all that a query remembers is ranked by
+the exact cosine of the original vectors. Equal vectors are one node.
 """
 
 from __future__ import annotations
@@ -76,13 +76,9 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(v for v in column.to_pylist() if v), kind)
 
 
-def _small(unit: np.ndarray) -> np.ndarray:
-    """Unit rows as one byte per component."""
-    return np.round(unit * 127 / np.abs(unit).max(axis=1, keepdims=True)).astype(np.int8)
-
-
-def _unit(small: list[bytes]) -> np.ndarray:
-    rows = np.frombuffer(b"".join(small), np.int8).reshape(len(small), -1).astype(np.float32)
+def _unit(packed: list[bytes]) -> np.ndarray:
+    """Packed 32-bit rows at length one, in 64 bits, so that near copies keep their order."""
+    rows = np.frombuffer(b"".join(packed), "<f4").reshape(len(packed), -1).astype(np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -93,7 +89,7 @@ def _offers(node: np.ndarray, similar: np.ndarray, most: int) -> list[dict]:
     if most < 1:
         return []
     best = np.argpartition(-similar, most - 1, axis=1)[:, :most]
-    near, score = node[best], np.take_along_axis(similar, best, 1).astype("<f4")
+    near, score = node[best], np.take_along_axis(similar, best, 1).astype("<f8")
     return [
         {"node": int(n), "near": a.tobytes(), "score": s.tobytes()} for n, a, s in zip(node, near, score)
     ]
@@ -102,8 +98,11 @@ def _offers(node: np.ndarray, similar: np.ndarray, most: int) -> list[dict]:
 OFFERED = "node long, near binary, score binary"
 
 
-def _first_offers(small: DataFrame, seed: int = 0) -> DataFrame:
-    """Near vectors within windows of random orders: sorted by the sides of random planes."""
+def _first_offers(unit: DataFrame, seed: int = 0) -> DataFrame:
+    """Near vectors within windows of random orders: sorted by the sides of random planes.
+
+    Near copies are on the same sides; they are sorted by the distance from one plane.
+    """
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
@@ -111,33 +110,35 @@ def _first_offers(small: DataFrame, seed: int = 0) -> DataFrame:
                 rows = _unit(batch.column(1).to_pylist())
                 for tree in range(TREES):
                     planes = np.random.default_rng([seed, tree]).normal(size=(rows.shape[1], PLANES))
-                    side = (rows @ planes > 0) @ (1 << np.arange(PLANES, dtype=np.int64))
+                    beyond = rows @ planes
+                    side = (beyond > 0) @ (1 << np.arange(PLANES, dtype=np.int64))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(side + (tree << PLANES)), *batch.columns], names=["place", "node", "small"]
+                        [pa.array(side + (tree << PLANES)), pa.array(beyond[:, 0]), *batch.columns],
+                        names=["place", "along", "node", "unit"],
                     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        tree, node, small = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+        tree, node, unit = np.zeros(0, np.int64), np.zeros(0, np.int64), []
         for batch in [*batches, None]:
             if batch is not None:
                 tree = np.append(tree, batch.column(0).to_numpy() >> PLANES)
-                node = np.append(node, batch.column(1).to_numpy())
-                small += batch.column(2).to_pylist()
+                node = np.append(node, batch.column(2).to_numpy())
+                unit += batch.column(3).to_pylist()
             while len(node):
                 # A window ends with its order, as the next one has the same vectors again.
                 size = min(WINDOW, int(np.searchsorted(tree, tree[0], "right")))
                 if size == len(node) and size < WINDOW and batch is not None:
                     break
-                rows = _unit(small[:size])
+                rows = _unit(unit[:size])
                 if found := _offers(node[:size], rows @ rows.T, NEIGHBOURS):
                     yield pa.RecordBatch.from_pylist(found)
-                tree, node, small = tree[size:], node[size:], small[size:]
+                tree, node, unit = tree[size:], node[size:], unit[size:]
 
-    placed = small.select("node", "small").mapInArrow(place, "place long, node long, small binary")
-    parts = max(1, small.count() * TREES // (4 * WINDOW))
+    placed = unit.select("node", "unit").mapInArrow(place, "place long, along double, node long, unit binary")
+    parts = max(1, unit.count() * TREES // (4 * WINDOW))
     return (
-        placed.repartitionByRange(parts, "place", "node")
-        .sortWithinPartitions("place", "node")
+        placed.repartitionByRange(parts, "place", "along", "node")
+        .sortWithinPartitions("place", "along", "node")
         .mapInArrow(compare, OFFERED)
     )
 
@@ -146,7 +147,7 @@ def _merged(offers: DataFrame) -> DataFrame:
     """The best offers to each vector: ``near`` and ``score``, best first, and how many are ``new``."""
 
     def best(node: int, group: pa.Table) -> list[dict]:
-        near, score = _joined(group["near"], "<i8"), _joined(group["score"], "<f4")
+        near, score = _joined(group["near"], "<i8"), _joined(group["score"], "<f8")
         order = np.lexsort((near, -score))
         near, score = near[order], score[order]
         first = np.sort(np.unique(near, return_index=True)[1])[:NEIGHBOURS]
@@ -157,12 +158,12 @@ def _merged(offers: DataFrame) -> DataFrame:
     return _grouped(offers, "node", best, f"{OFFERED}, new long")
 
 
-def neighbour_graph(small: DataFrame) -> DataFrame:
+def neighbour_graph(unit: DataFrame) -> DataFrame:
     """``node``, ``near`` (packed ids, best first) and ``score`` for every vector but a lone one.
 
-    ``small`` has ``node`` and ``small``, the vector rounded to bytes.
+    ``unit`` has ``node`` and ``unit``, the vector at length one in packed 32-bit floats.
     """
-    graph = stored(_merged(_first_offers(small).withColumn("old", F.lit(False))))
+    graph = stored(_merged(_first_offers(unit).withColumn("old", F.lit(False))))
     for _ in range(ROUNDS):
 
         def compare(_: int, group: pa.Table) -> list[dict]:
@@ -170,11 +171,11 @@ def neighbour_graph(small: DataFrame) -> DataFrame:
                 group = group.sort_by([("backward", "ascending"), ("rank", "ascending")])
                 group = group.slice(0, 2 * NEIGHBOURS)
             node, where = np.unique(group["other"].to_numpy(), return_index=True)
-            vectors = group["small"].to_pylist()
+            vectors = group["unit"].to_pylist()
             rows = _unit([vectors[k] for k in where])
             return _offers(node, rows @ rows.T, OFFERS)
 
-        met = links(graph).join(small.withColumnRenamed("node", "other"), "other")
+        met = links(graph).join(unit.withColumnRenamed("node", "other"), "other")
         offers = _grouped(met, "node", compare, OFFERED)
         lists = graph.select("node", "near", "score")
         graph = stored(
@@ -207,7 +208,7 @@ def links(graph: DataFrame) -> DataFrame:
     )
 
 
-def _index(graph: DataFrame, small: DataFrame) -> DataFrame:
+def _index(graph: DataFrame, unit: DataFrame) -> DataFrame:
     """For each node its links' ids and vectors side by side, so that expanding it needs one row."""
 
     def pack(node: int, group: pa.Table) -> list[dict]:
@@ -218,18 +219,18 @@ def _index(graph: DataFrame, small: DataFrame) -> DataFrame:
             {
                 "node": node,
                 "others": group["other"].to_numpy().astype("<i8").tobytes(),
-                "vectors": b"".join(group["small"].to_pylist()),
+                "vectors": b"".join(group["unit"].to_pylist()),
             }
         ]
 
-    met = links(graph).join(small.withColumnRenamed("node", "other"), "other")
+    met = links(graph).join(unit.withColumnRenamed("node", "other"), "other")
     return _grouped(met, "node", pack, "node long, others binary, vectors binary")
 
 
 def _search(index: DataFrame, queries: DataFrame) -> DataFrame:
     """Each query's best nodes: ``query`` and packed ``near``, best first.
 
-    ``queries`` has ``query``, ``small`` and the ``node`` to start from.
+    ``queries`` has ``query``, ``unit`` and the ``node`` to start from.
     """
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -237,9 +238,9 @@ def _search(index: DataFrame, queries: DataFrame) -> DataFrame:
             rows = []
             for row in batch.to_pylist():
                 others = np.frombuffer(row["others"], "<i8")
-                width = len(row["small"])
+                width = len(row["unit"])
                 vectors = _unit([row["vectors"][k : k + width] for k in range(0, len(row["vectors"]), width)])
-                score = (vectors @ _unit([row["small"]])[0]).astype("<f4")
+                score = (vectors @ _unit([row["unit"]])[0]).astype("<f8")
                 good = score > row["least"]
                 rows.append(
                     {"query": row["query"], "near": others[good].tobytes(), "score": score[good].tobytes()}
@@ -248,7 +249,7 @@ def _search(index: DataFrame, queries: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows)
 
     def settle(query: int, group: pa.Table) -> list[dict]:
-        near, score = _joined(group["near"], "<i8"), _joined(group["score"], "<f4")
+        near, score = _joined(group["near"], "<i8"), _joined(group["score"], "<f8")
         done = _joined(group["done"], "<i8")
         order = np.lexsort((near, -score))
         near, score = near[order], score[order]
@@ -258,7 +259,7 @@ def _search(index: DataFrame, queries: DataFrame) -> DataFrame:
         return [
             {
                 "query": query,
-                "small": next(v for v in group["small"].to_pylist() if v),
+                "unit": next(v for v in group["unit"].to_pylist() if v),
                 "near": near.tobytes(),
                 "score": score.tobytes(),
                 "done": np.concatenate([done, todo]).astype("<i8").tobytes(),
@@ -267,18 +268,18 @@ def _search(index: DataFrame, queries: DataFrame) -> DataFrame:
             }
         ]
 
-    kept = "query long, small binary, near binary, score binary, done binary, todo array<long>, least double"
+    kept = "query long, unit binary, near binary, score binary, done binary, todo array<long>, least double"
     nothing = F.lit(b"")
     state = queries.select(
-        "query", "small", nothing.alias("near"), nothing.alias("score"), nothing.alias("done"),
+        "query", "unit", nothing.alias("near"), nothing.alias("score"), nothing.alias("done"),
         F.array("node").alias("todo"), F.lit(-2.0).alias("least"),
     )
     while True:
-        frontier = state.select("query", "small", "least", F.explode("todo").alias("node"))
-        found = frontier.join(index, "node").select("query", "small", "least", "others", "vectors")
+        frontier = state.select("query", "unit", "least", F.explode("todo").alias("node"))
+        found = frontier.join(index, "node").select("query", "unit", "least", "others", "vectors")
         found = found.mapInArrow(expand, "query long, near binary, score binary")
-        found = found.select("query", F.lit(None).cast("binary").alias("small"), "near", "score", nothing.alias("done"))
-        known = state.select("query", "small", "near", "score", "done")
+        found = found.select("query", F.lit(None).cast("binary").alias("unit"), "near", "score", nothing.alias("done"))
+        known = state.select("query", "unit", "near", "score", "done")
         state = stored(_grouped(known.union(found), "query", settle, kept))
         if state.where("size(todo) > 0").isEmpty():
             return state.select("query", "near")
@@ -302,27 +303,27 @@ def nearest_neighbours(
     packed = stored(packed_vectors(vectors, id_col, vector_col))
     distinct = distinct_vectors(packed)
 
-    def rounded(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    def scaled(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                small = [row.tobytes() for row in _small(unit_rows(batch.column(1).to_pylist()))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(small)], names=["node", "small"])
+                unit = [row.tobytes() for row in unit_rows(batch.column(1).to_pylist()).astype("<f4")]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(unit)], names=["node", "unit"])
 
-    small = stored(distinct.select("node", "vector").mapInArrow(rounded, "node long, small binary"))
+    unit = stored(distinct.select("node", "vector").mapInArrow(scaled, "node long, unit binary"))
     parts = default_parallelism(vectors.sparkSession)
-    index = _index(neighbour_graph(small), small).repartition(parts, "node").persist()
+    index = _index(neighbour_graph(unit), unit).repartition(parts, "node").persist()
     # The smallest ids of each vector stand for its copies; one more, as a query skips itself.
     by_id = Window.partitionBy("vector").orderBy("id")
     copies = packed.withColumn("copy", F.row_number().over(by_id)).where(F.col("copy") <= count + 1)
     nodes = distinct.select("vector", "node")
     copies = stored(copies.join(nodes, "vector").select("node", "id", "vector"))
     asked = stored(packed.where(is_query).join(nodes, "vector").select(F.col("id").alias("query_id"), "node", "vector"))
-    start = asked.select("node").distinct().join(small, "node").select(F.col("node").alias("query"), "small", "node")
+    start = asked.select("node").distinct().join(unit, "node").select(F.col("node").alias("query"), "unit", "node")
     found = _search(index, start)
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            best = [np.frombuffer(n, "<i8")[: 4 * count] for n in batch.column(1).to_pylist()]
+            best = [np.frombuffer(n, "<i8") for n in batch.column(1).to_pylist()]
             best = [np.union1d(n, [q]) for q, n in zip(batch.column(0).to_pylist(), best)]
             own = np.repeat(batch.column(0).to_numpy(), [len(n) for n in best])
             yield pa.RecordBatch.from_arrays(

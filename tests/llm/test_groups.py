@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -113,6 +114,21 @@ def test_neighbours_of_queries(spark):
     assert hits >= 0.9 * 5 * len(queries)
 
 
+@pytest.mark.parametrize("spread", [1e-2, 1e-4])
+def test_neighbours_among_thousands_of_near_copies(spark, spread):
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=32) + spread * rng.normal(size=(3000, 32))
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("id") % 50 == 0).collect()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    hits = 0
+    for query in range(0, len(rows), 50):
+        others = np.argsort(-(unit @ unit[query]), kind="stable")
+        nearest = set(others[others != query][:5].tolist())
+        hits += len(nearest & {r["vec_id"] for r in found if r["query_id"] == query})
+    assert hits >= 0.95 * 5 * len(rows) / 50, hits / (5 * len(rows) / 50)
+
+
 def test_mix_meets_its_targets(spark):
     rnd = random.Random(6)
     rows = [(k, " ".join(["w"] * rnd.randint(0, 400)), rnd.choice(["a", "a", "a", "b", "c", None])) for k in range(600)]
