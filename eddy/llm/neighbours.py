@@ -14,11 +14,11 @@ the exact cosine of the original vectors. Equal vectors are one node.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.llm.texts import table
@@ -32,6 +32,7 @@ PLANES = 24
 OFFERS = 6  # of each comparison to each vector that took part
 SETTLED = 0.05  # rounds end when a smaller share of the lists' entries is new
 ROUNDS = 12
+CROWD = 10_000  # links to one vector that a single task may gather
 BEAM = 300  # best vectors a query remembers, and expands
 
 
@@ -55,8 +56,13 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Groups:
         yield waiting[0].column(0)[0].as_py(), pa.concat_tables(waiting)
 
 
-def _grouped(df: DataFrame, key: str, work: Callable[[int, pa.Table], dict | None], schema: str) -> DataFrame:
-    """Run ``work`` on the rows of each value of the long column ``key``; one row or none comes back."""
+def _grouped(
+    df: DataFrame, key: str, work: Callable[[int, pa.Table], dict | None], schema: str, spread: Sequence[Column] = ()
+) -> DataFrame:
+    """Run ``work`` on the rows of each value of the long column ``key``; one row or none comes back.
+
+    With ``spread``, each value's rows are dealt out by these columns too, and every part is worked on by itself.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         rows = []
@@ -69,7 +75,7 @@ def _grouped(df: DataFrame, key: str, work: Callable[[int, pa.Table], dict | Non
             yield pa.RecordBatch.from_pylist(rows)
 
     rest = [c for c in df.columns if c != key]
-    return df.select(key, *rest).repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    return df.select(key, *rest).repartition(key, *spread).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
 def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
@@ -143,8 +149,11 @@ def _first_offers(unit: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def _merged(offers: DataFrame) -> DataFrame:
-    """The best offers to each vector: ``near`` and ``score``, best first, and how many are ``new``."""
+def _merged(offers: DataFrame, parts: int = 1) -> DataFrame:
+    """The best offers to each vector: ``near`` and ``score``, best first, and how many are ``new``.
+
+    With several ``parts``, each vector's offers are dealt out to these and merged within them.
+    """
 
     def best(node: int, group: pa.Table) -> list[dict]:
         near, score = _joined(group["near"], "<i8"), _joined(group["score"], "<f8")
@@ -155,7 +164,8 @@ def _merged(offers: DataFrame) -> DataFrame:
         new = int((~np.isin(near[first], old)).sum())
         return [{"node": node, "near": near[first].tobytes(), "score": score[first].tobytes(), "new": new}]
 
-    return _grouped(offers, "node", best, f"{OFFERED}, new long")
+    spread = [F.pmod(F.xxhash64("near", "score"), F.lit(parts))] if parts > 1 else []
+    return _grouped(offers, "node", best, f"{OFFERED}, new long", spread)
 
 
 def neighbour_graph(unit: DataFrame) -> DataFrame:
@@ -175,8 +185,11 @@ def neighbour_graph(unit: DataFrame) -> DataFrame:
             rows = _unit([vectors[k] for k in where])
             return _offers(node, rows @ rows.T, OFFERS)
 
-        met = links(graph).join(unit.withColumnRenamed("node", "other"), "other")
+        met = links(graph, 2 * NEIGHBOURS).join(unit.withColumnRenamed("node", "other"), "other")
         offers = _grouped(met, "node", compare, OFFERED)
+        # A vector gets offers from all that link to it, which can be a large share of the table.
+        if (parts := crowding(graph)) > 1:
+            offers = _merged(offers.withColumn("old", F.lit(False)), parts).select("node", "near", "score")
         lists = graph.select("node", "near", "score")
         graph = stored(
             _merged(offers.withColumn("old", F.lit(False)).union(lists.withColumn("old", F.lit(True))))
@@ -187,8 +200,8 @@ def neighbour_graph(unit: DataFrame) -> DataFrame:
     return graph
 
 
-def links(graph: DataFrame) -> DataFrame:
-    """The graph's links in both directions: ``node``, ``other``, ``backward`` and a random ``rank``."""
+def _forward(graph: DataFrame) -> DataFrame:
+    """The graph's lists as one row per link: ``node`` and ``other``."""
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
@@ -198,13 +211,30 @@ def links(graph: DataFrame) -> DataFrame:
                 [pa.array(node), pa.array(np.frombuffer(b"".join(near), "<i8"))], names=["node", "other"]
             )
 
-    forward = graph.select("node", "near").mapInArrow(unpack, "node long, other long")
-    ways = F.array(
-        F.struct("node", "other", F.lit(False).alias("backward")),
-        F.struct(F.col("other").alias("node"), F.col("node").alias("other"), F.lit(True).alias("backward")),
-    )
-    return forward.select(F.explode(ways).alias("w")).select(
-        "w.*", F.xxhash64("w.node", "w.other").alias("rank")
+    return graph.select("node", "near").mapInArrow(unpack, "node long, other long")
+
+
+def crowding(graph: DataFrame) -> int:
+    """In how many parts the links to the vector with most of them fit into tasks."""
+    most = _forward(graph).groupBy("other").count().agg(F.max("count")).first()[0] or 0
+    return 1 + most // CROWD
+
+
+def links(graph: DataFrame, most: int) -> DataFrame:
+    """The graph's links in both directions: ``node``, ``other``, ``backward`` and a random ``rank``.
+
+    Of the links back from a vector, the ``most`` first by rank are there. They
+    are chosen within parts of its links and then among these, so that no task
+    reads all links of a vector that very many have in their lists.
+    """
+    rank = F.xxhash64("node", "other").alias("rank")
+    forward = _forward(graph)
+    back = forward.select(F.col("other").alias("node"), F.col("node").alias("other")).select("*", rank)
+    for part in ([F.pmod(F.xxhash64("other"), F.lit(default_parallelism(graph.sparkSession)))], []):
+        first = Window.partitionBy("node", *part).orderBy("rank", "other")
+        back = back.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most).drop("place")
+    return forward.select("node", "other", F.lit(False).alias("backward"), rank).union(
+        back.select("node", "other", F.lit(True).alias("backward"), "rank")
     )
 
 
@@ -223,7 +253,7 @@ def _index(graph: DataFrame, unit: DataFrame) -> DataFrame:
             }
         ]
 
-    met = links(graph).join(unit.withColumnRenamed("node", "other"), "other")
+    met = links(graph, 3 * NEIGHBOURS).join(unit.withColumnRenamed("node", "other"), "other")
     return _grouped(met, "node", pack, "node long, others binary, vectors binary")
 
 

@@ -129,6 +129,19 @@ def test_neighbours_among_thousands_of_near_copies(spark, spread):
     assert hits >= 0.95 * 5 * len(rows) / 50, hits / (5 * len(rows) / 50)
 
 
+def test_links_back_from_a_crowded_vector_are_bounded(spark, monkeypatch):
+    pack = lambda *ids: np.array(ids, "<i8").tobytes()
+    graph = spark.createDataFrame([(k, pack(0, k + 1)) for k in range(1, 500)], "node long, near binary")
+    back = neighbours.links(graph, 40).where("backward").groupBy("node").count()
+    assert {r["node"]: r["count"] for r in back.collect()} == {0: 40} | {k: 1 for k in range(2, 501)}
+    monkeypatch.setattr(neighbours, "CROWD", 100)
+    assert neighbours.crowding(graph) == 5
+    offers = [(0, pack(k), np.array([k / 500], "<f8").tobytes(), False) for k in range(1, 500)]
+    offers = spark.createDataFrame(offers, "node long, near binary, score binary, old boolean")
+    parts = neighbours._merged(offers, 5).select("node", "near", "score", F.lit(False).alias("old"))
+    assert neighbours._merged(parts).first()["near"] == neighbours._merged(offers).first()["near"] == pack(*range(499, 479, -1))
+
+
 def test_mix_meets_its_targets(spark):
     rnd = random.Random(6)
     rows = [(k, " ".join(["w"] * rnd.randint(0, 400)), rnd.choice(["a", "a", "a", "b", "c", None])) for k in range(600)]
