@@ -55,19 +55,24 @@ def _letter_codes() -> np.ndarray:
 CODES = _letter_codes()
 
 
-def subsequences(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def subsequences(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The three-letter subsequences within the words of ``text``.
 
     Returns table positions (one row per entry of STEPS, 0 where there is
-    none), where each word starts, and each word's own norm.
+    none), where each word starts in them and in ``text``, and each word's own norm.
     """
     raw = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
     codes = np.where(raw < len(CODES), CODES[np.minimum(raw, len(CODES) - 1)], raw.astype(np.int64))
+    # Gaps are counted in letters: however many other characters stand between two, they are neighbours.
+    places = np.flatnonzero(codes)
+    codes = codes[places]
     edge = codes == EDGE
-    # Spaces between single letters are gaps in a word that is spelled out.
-    spelled = edge[2:-2] & edge[:-4] & edge[4:] & ~edge[1:-3] & ~edge[3:-1]
-    codes[2:-2][spelled] = 0
-    edge[2:-2][spelled] = False
+    single = np.append(~(edge[:-1] & edge[1:]), True)  # the last of several, next to its word
+    places, codes, edge = places[single], codes[single], edge[single]
+    # Spaces between single letters are no edges, but part of a word that is spelled out.
+    spelled = np.zeros(len(codes), bool)
+    spelled[2:-2] = edge[2:-2] & edge[:-4] & edge[4:] & ~edge[1:-3] & ~edge[3:-1]
+    places, codes, edge = places[~spelled], codes[~spelled], edge[~spelled]
     n = len(codes)
     before = np.cumsum(edge)
     padded = np.append(codes, np.zeros(4, np.int64))
@@ -83,7 +88,7 @@ def subsequences(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = np.flatnonzero(edge)[:-1]
     if not len(starts):
         starts = np.zeros(1, np.int64)
-    return found, starts, np.sqrt(np.add.reduceat(mass, starts))
+    return found, starts, places[starts], np.sqrt(np.add.reduceat(mass, starts))
 
 
 WEIGHTS = np.array([DECAY ** (c - 2) for _, c in STEPS])
@@ -91,19 +96,19 @@ WEIGHTS = np.array([DECAY ** (c - 2) for _, c in STEPS])
 
 def word_scores(text: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of ``text`` starts and its score under a table of weights."""
-    found, starts, norms = subsequences(text)
+    found, starts, places, norms = subsequences(text)
     total = np.zeros(found.shape[1], np.float32)
     for row, weight in zip(found, WEIGHTS):
         total += np.float32(weight) * weights[row]
     sums = np.add.reduceat(total, starts)
-    return starts, np.where(norms > 0, sums / np.maximum(norms, 1e-9), -np.inf)
+    return places, np.where(norms > 0, sums / np.maximum(norms, 1e-9), -np.inf)
 
 
 def feature_rows(words: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each word's subsequences as sorted table positions and weights of norm about one."""
     rows = []
     for word in words:
-        found, _, norms = subsequences(word)
+        found, _, _, norms = subsequences(word)
         at = found.ravel()
         value = np.repeat(WEIGHTS, found.shape[1])[at > 0]
         slots, where = np.unique(at[at > 0], return_inverse=True)
