@@ -6,9 +6,9 @@ word count as letters. So "id.iot" and "i d i o t" stay close to the plain
 insult, and new endings stay close to a known stem. A sentence is as toxic as
 its worst word, and a text as its worst sentence.
 
-Training works on sentences of labelled documents: every word of a clean
-sentence is a negative example, and of toxic documents the words that clean
-sentences hardly use are the positive ones. The kernel is approximated by its
+Training works on single words of labelled documents: every word of a clean one
+is a negative example, and of toxic ones the words that clean ones hardly use
+are the positive ones. Insults and threats made of ordinary words are not found. The kernel is approximated by its
 values against landmark words (Nyström's method). As the machine is linear in
 them, it folds into one weight per subsequence, which makes scoring a table
 lookup for each position of the text.
@@ -156,7 +156,7 @@ def _chunks(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
 
 
 def fit(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> ToxicityModel:
-    """Train on whole documents whose sentences take the document's label."""
+    """Train on the words of labelled documents."""
     toxic = np.asarray(toxic)
     if not len(toxic) or toxic.min() == toxic.max():  # nothing to tell apart
         share = float(toxic.mean()) if len(toxic) else 0.0
