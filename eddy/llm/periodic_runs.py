@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -136,13 +136,27 @@ def _maximal_pairs(
             waiting.append((large, following))
 
 
-def collapsed(words: Sequence[str], runs: Iterable[Run]) -> str:
+def _chunks(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
+    """The words of some texts at a time, about ``CHUNK`` together."""
+    waiting, size = [], 0
+    for text in texts:
+        words = (text or "").encode("utf-8", "replace").split()
+        if waiting and size + len(words) > CHUNK:
+            yield waiting
+            waiting, size = [], 0
+        waiting.append(words)
+        size += len(words)
+    if waiting:
+        yield waiting
+
+
+def collapsed(words: Sequence[bytes], runs: Iterable[Run]) -> bytes:
     """The words joined by one space, without those that only repeat a run's first period."""
     kept, done = [], 0
     for start, end in sorted((start + period, start + length) for start, length, period in runs):
         kept += words[done:start]
         done = max(done, end)
-    return " ".join([*kept, *words[done:]])
+    return b" ".join([*kept, *words[done:]])
 
 
 def with_runs(
@@ -163,17 +177,12 @@ def with_runs(
     """
 
     def rows(texts: list[str | None]) -> tuple[list, list]:
-        words = [[w.decode() for w in (text or "").encode("utf-8", "replace").split()] for text in texts]
-        runs, at = [], 0
-        while at < len(words):
-            size, end = len(words[at]), at + 1
-            while end < len(words) and size + len(words[end]) <= CHUNK:
-                size += len(words[end])
-                end += 1
-            runs += repeated_runs(words[at:end], least_length, least_periods)
-            at = end
-        shown = [[dict(zip(("start", "length", "period"), run)) for run in found] for found in runs]
-        return shown, [collapsed(own, found) for own, found in zip(words, runs)]
+        shown, short = [], []
+        for words in _chunks(texts):
+            found = repeated_runs(words, least_length, least_periods)
+            shown += [[dict(zip(("start", "length", "period"), run)) for run in runs] for runs in found]
+            short += [collapsed(own, runs).decode() for own, runs in zip(words, found)]
+        return shown, short
 
     outputs = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
     return append_columns(documents, lambda: rows, outputs, text_col=text_col, carry=carry)

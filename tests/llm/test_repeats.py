@@ -47,9 +47,9 @@ def test_long_texts_of_one_word_and_without_repeats():
 
 
 def test_collapsed_keeps_the_first_period_of_overlapping_runs():
-    assert collapsed(list("zabababab"), [(1, 8, 2)]) == "z a b"
-    assert collapsed(list("aaaabbbb"), [(0, 4, 1), (4, 4, 1)]) == "a b"
-    assert collapsed([], []) == ""
+    assert collapsed(b"z a b a b a b a b".split(), [(1, 8, 2)]) == b"z a b"
+    assert collapsed(b"a a a a b b b b".split(), [(0, 4, 1), (4, 4, 1)]) == b"a b"
+    assert collapsed([], []) == b""
 
 
 def test_frame_with_odd_rows_and_clashing_columns(spark):
