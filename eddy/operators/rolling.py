@@ -4,7 +4,8 @@ These restate a keyed stream's running ``sum``, ``max``, ``maxBy`` and
 ``reduce`` as batch operators over a table that carries a unique order column
 (``seq``) and a block column (see ``ordering.with_sequence``). All of them run
 as two-level prefix scans (``scan.keyed_running``), so a hot key is spread
-over many tasks.
+over many tasks. Given a ``carry``, they continue from earlier batches of a
+stream and leave their totals for the next one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.scan import keyed_running
+from eddy.operators.scan import Carry, keyed_running
 
 
 def running_count(
@@ -24,10 +25,11 @@ def running_count(
     out: str = "n",
     order: Sequence[str] = ("seq",),
     block_col: str = "block",
+    carry: Carry | None = None,
 ) -> DataFrame:
     """Number of rows of the row's key up to and including it (1, 2, 3, ...)."""
     return keyed_running(
-        df, keys, [(out, "sum", F.lit(1).cast("long"))], order=order, block_col=block_col
+        df, keys, [(out, "sum", F.lit(1).cast("long"))], order=order, block_col=block_col, carry=carry
     )
 
 
@@ -39,10 +41,11 @@ def running_sum(
     out: str,
     order: Sequence[str] = ("seq",),
     block_col: str = "block",
+    carry: Carry | None = None,
 ) -> DataFrame:
     """Running total of ``value`` per key; nulls add nothing."""
     return keyed_running(
-        df, keys, [(out, "sum", F.coalesce(F.col(value), F.lit(0)))], order=order, block_col=block_col
+        df, keys, [(out, "sum", F.coalesce(F.col(value), F.lit(0)))], order=order, block_col=block_col, carry=carry
     )
 
 
@@ -54,6 +57,7 @@ def rolling_max_keep_first(
     *,
     order_col: str = "seq",
     block_col: str = "block",
+    carry: Carry | None = None,
 ) -> DataFrame:
     """Per key: the key's first row with ``field`` replaced by its running maximum.
 
@@ -68,6 +72,7 @@ def rolling_max_keep_first(
         [("_eddy_max", "max", F.col(field)), ("_eddy_first", "min", first)],
         order=[order_col],
         block_col=block_col,
+        carry=carry,
     )
     for c in first_cols:
         res = res.withColumn(c, F.col(f"_eddy_first.{c}"))
@@ -82,6 +87,7 @@ def rolling_max_by(
     *,
     order_col: str = "seq",
     block_col: str = "block",
+    carry: Carry | None = None,
 ) -> DataFrame:
     """Per key: the whole row with the largest ``field`` so far; earlier rows win ties.
 
@@ -99,7 +105,7 @@ def rolling_max_by(
         (-F.col(order_col)).alias("_o"),
         F.struct(*[F.col(c) for c in row_cols]).alias("_row"),
     )
-    res = keyed_running(df, keys, [("_eddy_best", "max", rank)], order=[order_col], block_col=block_col)
+    res = keyed_running(df, keys, [("_eddy_best", "max", rank)], order=[order_col], block_col=block_col, carry=carry)
     for c in row_cols:
         res = res.withColumn(c, F.col(f"_eddy_best._row.{c}"))
     return res.drop("_eddy_best")
@@ -112,6 +118,7 @@ def running_leader(
     count_col: str = "n",
     order_col: str = "seq",
     block_col: str = "block",
+    carry: Carry | None = None,
 ) -> DataFrame:
     """Global running leader over a stream of per-key count updates.
 
@@ -122,7 +129,7 @@ def running_leader(
     best = F.struct(
         F.col(count_col).alias("n"), F.col(order_col).alias("o"), F.col(key_col).alias("k")
     )
-    res = keyed_running(updates, [], [("_eddy_lead", "max", best)], order=[order_col], block_col=block_col)
+    res = keyed_running(updates, [], [("_eddy_lead", "max", best)], order=[order_col], block_col=block_col, carry=carry)
     return res.select(
         order_col, F.col("_eddy_lead.k").alias(key_col), F.col("_eddy_lead.n").alias(count_col)
     )
@@ -153,6 +160,7 @@ def count_windows(
     order_col: str = "seq",
     block_col: str = "block",
     end_col: str = "end_seq",
+    carry: Carry | None = None,
 ) -> DataFrame:
     """Count windows of ``size`` rows per key with unit weights.
 
@@ -161,7 +169,7 @@ def count_windows(
     keys, window_no, n (= size, the sum of unit weights), end_col (order of
     the window's last row).
     """
-    counted = running_count(df, keys, out="_eddy_n", order=[order_col], block_col=block_col)
+    counted = running_count(df, keys, out="_eddy_n", order=[order_col], block_col=block_col, carry=carry)
     return counted.where(F.col("_eddy_n") % size == 0).select(
         *keys,
         (F.col("_eddy_n") / size).cast("long").alias("window_no"),

@@ -19,11 +19,26 @@ over structs give arg-max, first-row and last-row scans.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
+@dataclass
+class Carry:
+    """One total per key, handed from one batch of rows to the next.
+
+    ``earlier`` holds what the batches before left, ``later`` what a scan of
+    this batch leaves: null-safe key columns (see ``null_safe_keys``) and one
+    column per running aggregate.
+    """
+
+    earlier: DataFrame | None = None
+    later: DataFrame | None = None
+
+
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -72,6 +87,7 @@ def keyed_running(
     *,
     order: Sequence[str] = ("seq",),
     block_col: str = "block",
+    carry: Carry | None = None,
 ) -> DataFrame:
     """Add running aggregates per key in ``order``, inclusive of the current row.
 
@@ -79,7 +95,8 @@ def keyed_running(
     ``sum``, ``max`` or ``min``. ``df`` must carry ``block_col`` from
     ``with_blocks``/``with_sequence``; ``order`` must be unique per row.
     With no keys the scan is global: the carry table has one row per block
-    and is broadcast.
+    and is broadcast. With ``carry`` the aggregates go on from earlier batches:
+    a key's earlier total counts as its block before the first.
     """
     work, kcols = null_safe_keys(df, keys)
     part = [*kcols, block_col]
@@ -97,16 +114,22 @@ def keyed_running(
     summary = work.groupBy(*part).agg(
         *[_AGG[kind](f"_eddy_in_{name}").alias(f"_eddy_blk_{name}") for name, kind, _ in aggs]
     )
+    if carry is not None:
+        if carry.earlier is not None:
+            before = [F.col(name).alias(f"_eddy_blk_{name}") for name, _, _ in aggs]
+            first = F.lit(-1).cast("int").alias(block_col)
+            summary = summary.unionByName(carry.earlier.select(*kcols, first, *before))
+        carry.later = summary.groupBy(*kcols).agg(*[_AGG[kind](f"_eddy_blk_{name}").alias(name) for name, kind, _ in aggs])
     w_carry = Window.orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
     if kcols:
         w_carry = w_carry.partitionBy(*kcols)
-    carry = summary.select(
+    carries = summary.select(
         *part,
         *[_AGG[kind](f"_eddy_blk_{name}").over(w_carry).alias(f"_eddy_car_{name}") for name, kind, _ in aggs],
     )
     if not kcols:
-        carry = F.broadcast(carry)
-    out = local.join(carry, on=part, how="inner")
+        carries = F.broadcast(carries)
+    out = local.join(carries, on=part, how="inner")
     for name, kind, _ in aggs:
         out = out.withColumn(name, _combine(kind, F.col(f"_eddy_car_{name}"), F.col(f"_eddy_loc_{name}")))
     drop = [*kcols] + [f"_eddy_{p}_{name}" for name, _, _ in aggs for p in ("in", "loc", "car")]

@@ -30,6 +30,26 @@ def _attach(df: DataFrame, lists: DataFrame, name: str, pos_col: str, out: str,
     return df.join(values, pos_col, "left").drop(pos_col)
 
 
+def draw_clicks(times: DataFrame, lists: DataFrame, seed: int) -> DataFrame:
+    """A click for each row of ``times`` (seq, timestamp_ms), on a table or a stream.
+
+    ``lists`` holds (list_name, pos, value) with list names ``user`` and
+    ``url``. Returns seq, user_name, url and timestamp_ms.
+    """
+    sizes = _list_sizes(lists)
+    if not sizes.get("user") or not sizes.get("url"):
+        raise ValueError("both a 'user' and a 'url' list are needed")
+    drawn = times.select(
+        "seq",
+        _draw(F.col("seq"), seed, "user", sizes["user"]).alias("_user_pos"),
+        _draw(F.col("seq"), seed, "url", sizes["url"]).alias("_url_pos"),
+        "timestamp_ms",
+    )
+    with_user = _attach(drawn, lists, "user", "_user_pos", "user_name", sizes["user"])
+    with_url = _attach(with_user, lists, "url", "_url_pos", "url", sizes["url"])
+    return with_url.select("seq", "user_name", "url", "timestamp_ms")
+
+
 def generate_clicks(
     spark: SparkSession,
     lists: DataFrame,
@@ -39,23 +59,9 @@ def generate_clicks(
     start_ms: int,
     interval_ms: int = 1000,
 ) -> DataFrame:
-    """``rows`` clicks: seq 1..rows, user_name, url and timestamp_ms = start + (seq-1)*interval.
-
-    ``lists`` holds (list_name, pos, value) with list names ``user`` and ``url``.
-    """
-    sizes = _list_sizes(lists)
-    n_users, n_urls = sizes.get("user", 0), sizes.get("url", 0)
-    if not n_users or not n_urls:
-        raise ValueError("both a 'user' and a 'url' list are needed")
-    base = spark.range(1, rows + 1).select(
-        F.col("id").alias("seq"),
-        _draw(F.col("id"), seed, "user", n_users).alias("_user_pos"),
-        _draw(F.col("id"), seed, "url", n_urls).alias("_url_pos"),
-        (F.lit(start_ms) + (F.col("id") - 1) * interval_ms).alias("timestamp_ms"),
-    )
-    with_user = _attach(base, lists, "user", "_user_pos", "user_name", n_users)
-    with_url = _attach(with_user, lists, "url", "_url_pos", "url", n_urls)
-    return with_url.select("seq", "user_name", "url", "timestamp_ms")
+    """``rows`` drawn clicks, numbered from 1 and ``interval_ms`` apart from ``start_ms`` on."""
+    time = (F.lit(start_ms) + (F.col("id") - 1) * interval_ms).alias("timestamp_ms")
+    return draw_clicks(spark.range(1, rows + 1).select(F.col("id").alias("seq"), time), lists, seed)
 
 
 def live_clicks(spark: SparkSession, lists: DataFrame, *, rows_per_second: int = 1, seed: int = 0) -> DataFrame:
@@ -64,17 +70,9 @@ def live_clicks(spark: SparkSession, lists: DataFrame, *, rows_per_second: int =
     Built on the ``rate`` source: its row counter drives the draws and its
     timestamp gives the click time. Columns: seq, user_name, url, timestamp_ms.
     """
-    sizes = _list_sizes(lists)
     ticks = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    base = ticks.select(
-        (F.col("value") + 1).alias("seq"),
-        _draw(F.col("value") + 1, seed, "user", sizes["user"]).alias("_user_pos"),
-        _draw(F.col("value") + 1, seed, "url", sizes["url"]).alias("_url_pos"),
-        F.unix_millis(F.col("timestamp")).alias("timestamp_ms"),
-    )
-    with_user = _attach(base, lists, "user", "_user_pos", "user_name", sizes["user"])
-    with_url = _attach(with_user, lists, "url", "_url_pos", "url", sizes["url"])
-    return with_url.select("seq", "user_name", "url", "timestamp_ms")
+    times = ticks.select((F.col("value") + 1).alias("seq"), F.unix_millis("timestamp").alias("timestamp_ms"))
+    return draw_clicks(times, lists, seed)
 
 
 def sharded_range(spark: SparkSession, n: int, shards: int) -> DataFrame:

@@ -19,18 +19,23 @@ def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
     Lines end at a line feed; one carriage return before it is removed too;
     everything else (spaces, tabs, empty lines) is kept.
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(root)
-        .select(
-            F.col("value"),
-            # The path is a URI; a plus sign in it stands for itself.
-            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_rid"),
-        )
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    return number_lines(positioned_text(files), root)
+
+
+def positioned_text(files: DataFrame) -> DataFrame:
+    """Lines of the text reader, on a table or a stream, with their file and the place of their split in it."""
+    return files.select(
+        "value",
+        # The path is a URI; a plus sign in it stands for itself.
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
     )
+
+
+def number_lines(positioned: DataFrame, root: str) -> DataFrame:
+    """Lines of whole files, in the order in which the reader gave them, as file_path, line_no and line."""
+    raw = positioned.withColumn("_rid", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_split").agg(
         F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_lines")
     )
@@ -38,7 +43,7 @@ def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
     splits = splits.select(
         "_path", "_split", "_first_rid", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_earlier")
     )
-    root_uri = _qualified(spark, root)
+    root_uri = _qualified(positioned.sparkSession, root)
     lines = raw.join(splits, ["_path", "_split"])
     return lines.select(
         F.expr(f"substring(_path, {len(root_uri) + 2})").alias("file_path"),

@@ -1,206 +1,236 @@
 """Streaming jobs: click and text files picked up from a folder as they land.
 
-Every job reads new files with a declared schema, keeps per-key state in the
-checkpointed state store (RocksDB), writes each micro-batch idempotently by
-batch id, and resumes from ``out_dir/_checkpoint`` after a stop. Jobs run
-with an ``availableNow`` trigger: they process what has landed, then return;
-calling them again later continues where they stopped. Files must land in
-arrival order for order-dependent results.
+Every job reads new files with a declared schema, writes each micro-batch
+idempotently by batch id, and resumes from ``out_dir/_checkpoint`` after a
+stop. Running statistics per key are scanned in blocks inside a micro-batch,
+so no task meets all rows of a key, and go on from one total per key that the
+batches before left (``batches.carried``). Jobs run with an ``availableNow``
+trigger: they process what has landed, then return; calling them again later
+continues where they stopped. Files must land in arrival order for
+order-dependent results. Windows of time are in ``streaming.windows``.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
-from datetime import datetime
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.render import tuple_text
 from eddy.functions.text import tokens
+from eddy.functions.udf import fold_by_key
 from eddy.operators import rolling
 from eddy.operators.ingest import distinct_clicks, invalid_reason, new_clicks
-from eddy.operators.scan import null_safe_keys
+from eddy.operators.ordering import with_blocks
+from eddy.operators.wordcount import running_word_count, word_count_windows
+from eddy.plans import hooks
 from eddy.plans.exports import SHARDED_CLICKS_SCHEMA
+from eddy.session import stored
 from eddy.sinks.csv import CSV_OPTIONS, read_csv
-from eddy.session import ship_library, stored
+from eddy.sources import replay
 from eddy.sources.socket import read_socket_stream
-from eddy.sources.tables import CLICK_LOG_SCHEMA, SOCKET_LINES_SCHEMA, TEXT_LINES_SCHEMA
-from eddy.streaming import processors as P
+from eddy.sources.synthetic import draw_clicks
+from eddy.sources.tables import (
+    CLICK_ARRIVAL_ORDER,
+    CLICK_LOG_SCHEMA,
+    SOCKET_LINES_SCHEMA,
+    TEXT_LINES_SCHEMA,
+)
+from eddy.sources.text_files import number_lines, positioned_text
 from eddy.streaming.batches import (
     Lines,
     SequenceBatches,
     WriteByBatch,
+    carried,
     earlier_batches,
     read_batches,
-    read_log,
 )
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-CLICK_ORDER = ["arrived_us", "click_id"]
-
-
-def use_rocksdb(spark: SparkSession) -> None:
-    """Per-key state lives in RocksDB, which spills to local disk and checkpoints incrementally.
-
-    Stateful processors run in Python workers, so the package is shipped too.
-    The processor module is also pickled by value: the Python process that
-    sets processors up on the driver side does not see shipped files.
-    """
-    ship_library(spark)
-    cloudpickle.register_pickle_by_value(P)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
 
 def click_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Click files landing under ``source`` (a folder or glob), with arrival in microseconds."""
-    stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    return stream.withColumn("arrived_us", F.unix_micros(F.col("arrived_at")))
+    """Click files landing under ``source`` (a folder or glob)."""
+    return spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-def _run(stream: DataFrame, writer: Callable, out_dir: str) -> None:
+def _run(
+    stream: DataFrame, writer: Callable, out_dir: str, until: Callable[[StreamingQuery], bool] | None = None
+) -> None:
+    """Process what has landed; stop earlier if ``until`` holds, which is asked every second."""
     query = (
         stream.writeStream.foreachBatch(writer)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    while not query.awaitTermination(1):
+        if until and until(query):
+            query.stop()
 
 
-def _keyed_state(
-    stream: DataFrame, keys: list[str], processor: StatefulProcessor, schema: str, time_mode: str = "None"
-) -> DataFrame:
-    keyed, kcols = null_safe_keys(stream, keys)
-    return keyed.groupBy(*kcols).transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode=time_mode
-    )
-
+def _user_counts(out_dir: str, clicks: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Clicks of a batch with their user's count so far, and the users' totals after it."""
+    carry = carried(clicks, ["user_name"], f"{out_dir}/_users", batch_id)
+    return rolling.running_count(clicks, ["user_name"], carry=carry), carry.later
 
-# Repeated deliveries tie on arrival and id; their running count sets their order.
-COUNTED_ORDER = [*CLICK_ORDER, "n"]
 
-
-def _user_counts(spark: SparkSession, source: str) -> DataFrame:
-    use_rocksdb(spark)
-    return _keyed_state(
-        click_stream(spark, source), ["user_name"],
-        P.RunningCount(CLICK_ORDER, ["user_name", "arrived_us", "click_id"]),
-        "user_name string, arrived_us long, click_id long, n long",
-    )
+def _run_clicks(spark: SparkSession, source: str, out_dir: str, outputs: Callable, **options) -> None:
+    _run(click_stream(spark, source), SequenceBatches(out_dir, CLICK_ARRIVAL_ORDER, outputs), out_dir, **options)
 
 
 def stream_user_running_clicks(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Running click count per user over the click stream: seq, user_name, n."""
-    writer = SequenceBatches(out_dir, COUNTED_ORDER, lambda d, _: {"updates": d.select("seq", "user_name", "n")})
-    _run(_user_counts(spark, source), writer, out_dir)
+
+    def outputs(clicks: DataFrame, batch_id: int) -> dict:
+        counted, totals = _user_counts(out_dir, clicks, batch_id)
+        return {"updates": counted.select("seq", "user_name", "n"), "_users": totals}
+
+    _run_clicks(spark, source, out_dir, outputs)
     return read_batches(spark, f"{out_dir}/updates")
 
 
 def stream_running_top_user(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Running counts per user, then the running leader, as chained stateful steps.
+    """Running counts per user, then the running leader, which both go on across batches."""
 
-    The counts live in the state store; the leader carried from one batch to
-    the next is a one-row record per batch (``_leader``), and inside a batch
-    the leader is a blocked running maximum of (count, seq).
-    """
+    def outputs(clicks: DataFrame, batch_id: int) -> dict:
+        counted, totals = _user_counts(out_dir, clicks, batch_id)
+        counted = stored(counted)
+        carry = carried(counted, [], f"{out_dir}/_leader", batch_id)
+        leaders = rolling.running_leader(counted, "user_name", carry=carry)
+        return {"leaders": leaders, "_leader": carry.later, "_users": totals}
 
-    def outputs(numbered: DataFrame, batch_id: int) -> dict:
-        spark_ = numbered.sparkSession
-        carry_log = read_log(spark_, f"{out_dir}/_leader", batch_id)
-        carry = carry_log.orderBy(F.desc("batch_id")).first() if carry_log is not None else None
-        lead = rolling.running_leader(numbered, "user_name")
-        best = F.struct(F.col("n"), F.col("seq").alias("o"), F.col("user_name").alias("k"))
-        carried = None
-        if carry is not None and carry["o"] is not None:
-            carried = F.struct(
-                F.lit(carry["n"]).cast("long").alias("n"), F.lit(carry["o"]).cast("long").alias("o"),
-                F.lit(carry["k"]).cast("string").alias("k"))
-            best = F.greatest(best, carried)
-        leaders = lead.select("seq", best.alias("_b")).select("seq", F.col("_b.k").alias("user_name"), F.col("_b.n").alias("n"))
-        leaders = stored(leaders)
-        # The leader after the batch's last row; an empty batch passes the carried one on.
-        final = F.max(F.struct(F.col("seq").alias("o"), "n", F.col("user_name").alias("k")))
-        last = leaders.agg(final.alias("_l"))
-        if carried is not None:
-            last = last.select(F.greatest(F.col("_l"), F.struct(carried["o"].alias("o"), carried["n"].alias("n"), carried["k"].alias("k"))).alias("_l"))
-        return {"leaders": leaders, "_leader": last.select("_l.n", "_l.o", "_l.k")}
-
-    _run(_user_counts(spark, source), SequenceBatches(out_dir, COUNTED_ORDER, outputs), out_dir)
+    _run_clicks(spark, source, out_dir, outputs)
     return read_batches(spark, f"{out_dir}/leaders")
 
 
 def stream_fan_out_sinks(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Each micro-batch of running per-user counts delivered to two tables, once each."""
 
-    def outputs(numbered: DataFrame, _: int) -> dict:
-        rows = numbered.select("seq", "user_name", "n")
-        return {f"sink{i}": rows.select(F.lit(i).alias("sink"), "*") for i in (1, 2)}
+    def outputs(clicks: DataFrame, batch_id: int) -> dict:
+        counted, totals = _user_counts(out_dir, clicks, batch_id)
+        rows = stored(counted.select("seq", "user_name", "n"))
+        return {f"sink{i}": rows.select(F.lit(i).alias("sink"), "*") for i in (1, 2)} | {"_users": totals}
 
-    _run(_user_counts(spark, source), SequenceBatches(out_dir, COUNTED_ORDER, outputs), out_dir)
+    _run_clicks(spark, source, out_dir, outputs)
     return read_batches(spark, f"{out_dir}/sink1").unionByName(read_batches(spark, f"{out_dir}/sink2"))
 
 
-_ROW_FIELDS = ["click_id", "url", "event_ms", "arrived_us", "source_shard"]
-_ROW_DDL = "click_id long, url string, event_ms long, arrived_us long, source_shard int"
 _ROLLING_OUT = ["seq", "user_name", "click_id", "url", "event_ms", "arrived_at", "source_shard"]
 
 
-def _ordered_clicks(spark: SparkSession, source: str) -> DataFrame:
-    use_rocksdb(spark)
-    return click_stream(spark, source).withColumn("order_us", F.col("arrived_us")).withColumn("order_id", F.col("click_id"))
-
-
-def _rolling_outputs(numbered: DataFrame, _: int) -> dict:
-    return {"updates": numbered.withColumn("arrived_at", F.timestamp_micros("arrived_us")).select(*_ROLLING_OUT)}
-
-
 def stream_user_rolling_max_time(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Per user: the first click with event_ms raised to its running maximum, after every click."""
-    first_cols = ["click_id", "url", "arrived_us", "source_shard"]
-    state = _keyed_state(
-        _ordered_clicks(spark, source), ["user_name"],
-        P.RollingMaxKeepFirst(["order_us", "order_id"], "event_ms", first_cols, ["user_name", "order_us", "order_id"],
-                              "click_id long, url string, arrived_us long, source_shard int, max_ms long"),
-        "user_name string, order_us long, order_id long, click_id long, url string, arrived_us long, source_shard int, event_ms long",
-    )
-    _run(state, SequenceBatches(out_dir, ["order_us", "order_id"], _rolling_outputs), out_dir)
+
+    def outputs(clicks: DataFrame, batch_id: int) -> dict:
+        carry = carried(clicks, ["user_name"], f"{out_dir}/_users", batch_id)
+        first = ["click_id", "url", "arrived_at", "source_shard"]
+        held = rolling.rolling_max_keep_first(clicks, ["user_name"], "event_ms", first, carry=carry)
+        return {"updates": held.select(*_ROLLING_OUT), "_users": carry.later}
+
+    _run_clicks(spark, source, out_dir, outputs)
     return read_batches(spark, f"{out_dir}/updates")
 
 
 def stream_user_rolling_max_by_time(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Per user: the whole click with the largest event time so far (earlier wins ties)."""
-    state = _keyed_state(
-        _ordered_clicks(spark, source), ["user_name"],
-        P.RollingMaxBy(["order_us", "order_id"], "event_ms", _ROW_FIELDS, ["user_name", "order_us", "order_id"], _ROW_DDL),
-        f"user_name string, order_us long, order_id long, {_ROW_DDL}",
-    )
-    _run(state, SequenceBatches(out_dir, ["order_us", "order_id"], _rolling_outputs), out_dir)
+
+    def outputs(clicks: DataFrame, batch_id: int) -> dict:
+        carry = carried(clicks, ["user_name"], f"{out_dir}/_users", batch_id)
+        row = ["click_id", "url", "event_ms", "arrived_at", "source_shard"]
+        held = rolling.rolling_max_by(clicks, ["user_name"], "event_ms", row, carry=carry)
+        return {"updates": held.select(*_ROLLING_OUT), "_users": carry.later}
+
+    _run_clicks(spark, source, out_dir, outputs)
     return read_batches(spark, f"{out_dir}/updates")
 
 
 def stream_user_click_triples(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Count windows of three clicks per user; open windows wait in state and never emit."""
-    use_rocksdb(spark)
-    state = _keyed_state(
-        click_stream(spark, source), ["user_name"],
-        P.CountWindow(3, CLICK_ORDER, ["user_name", "arrived_us", "click_id"], emit_all=True),
-        "user_name string, arrived_us long, click_id long, window_no long, n long, ordinal long",
-    )
+    """Count windows of three clicks per user; open windows wait for later batches and never emit."""
 
-    def outputs(numbered: DataFrame, _: int) -> dict:
-        done = numbered.where(F.col("window_no").isNotNull())
-        return {"windows": done.select("user_name", "window_no", "n", F.col("seq").alias("end_seq"))}
+    def outputs(clicks: DataFrame, batch_id: int) -> dict:
+        carry = carried(clicks, ["user_name"], f"{out_dir}/_users", batch_id)
+        return {"windows": rolling.count_windows(clicks, ["user_name"], 3, carry=carry), "_users": carry.later}
 
-    _run(state, SequenceBatches(out_dir, [*CLICK_ORDER, "ordinal"], outputs), out_dir)
+    _run_clicks(spark, source, out_dir, outputs)
     return read_batches(spark, f"{out_dir}/windows")
 
 
+def stream_user_click_fold(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    *,
+    lift: Callable[[dict], tuple] = hooks.click_state,
+    combine: Callable[[tuple, tuple], tuple] = hooks.later_url_more_clicks,
+    state: T.StructType = hooks.FOLD_STATE,
+    associative: bool = True,
+) -> DataFrame:
+    """A caller's reducer folded over each user's clicks in arrival order, with the state after every click.
+
+    ``lift`` turns a click into a state of the type ``state`` and ``combine``
+    merges an earlier state with a later one (see ``udf.fold_by_key``). One
+    state per user is kept between batches, in a table of that type.
+    """
+
+    def outputs(clicks: DataFrame, batch_id: int) -> dict:
+        carry = carried(clicks, ["user_name"], f"{out_dir}/_states", batch_id)
+        folded = fold_by_key(clicks, ["user_name"], lift, combine, state, associative=associative, carry=carry)
+        return {"updates": folded, "_states": carry.later}
+
+    _run_clicks(spark, source, out_dir, outputs)
+    return read_batches(spark, f"{out_dir}/updates")
+
+
+def stream_click_time_routing(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    *,
+    setup: Callable[[int], object] = hooks.announce,
+    teardown: Callable[[int, object], None] = hooks.farewell,
+) -> DataFrame:
+    """Clicks mapped to their event time in tasks with setup and teardown, then routed by that time.
+
+    In every micro-batch each task calls ``setup`` before its first row and
+    ``teardown`` after its last one or after a failure. Mapped values print to
+    the line sink ``err``, routed ones to ``printed`` in one folder per shard.
+    """
+
+    def outputs(routed: DataFrame, _: int) -> dict:
+        mapped, printed = hooks.routing_lines(routed)
+        return {"routed": routed, "err": Lines(mapped), "printed": Lines(printed, "shard")}
+
+    routed = hooks.routed_by_time(click_stream(spark, source), setup, teardown)
+    _run(routed, WriteByBatch(out_dir, outputs), out_dir)
+    return read_batches(spark, f"{out_dir}/routed")
+
+
+def stream_synthetic_traffic(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    *,
+    lists: DataFrame,
+    seed: int = 7,
+    until: Callable[[StreamingQuery], bool] | None = None,
+) -> DataFrame:
+    """A synthetic click for every recorded one, at the same time, to test jobs without users' data.
+
+    Only the number and the times of the clicks come from the stream; users
+    and URLs are drawn from ``lists`` (see ``synthetic.draw_clicks``). Runs
+    until the input ends or ``until(query)`` holds.
+    """
+
+    def outputs(clicks: DataFrame, _: int) -> dict:
+        times = clicks.select("seq", F.unix_millis("arrived_at").alias("timestamp_ms"))
+        return {"clicks": draw_clicks(times, lists, seed)}
+
+    _run_clicks(spark, source, out_dir, outputs, until=until)
+    return read_batches(spark, f"{out_dir}/clicks")
+
+
 def stream_click_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Clean click table from the click stream: invalid rows quarantined, repeats dropped.
 
@@ -208,7 +238,7 @@ def stream_click_ingest(spark: SparkSession, source: str, out_dir: str) -> DataF
     ago, so clicks in files that land late are kept like any others. A retried
     batch ignores its own earlier attempt.
     """
-    stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = click_stream(spark, source)
 
     def outputs(batch: DataFrame, batch_id: int) -> dict:
         reason = invalid_reason(batch)
@@ -245,7 +275,7 @@ def stream_hourly_url_totals(spark: SparkSession, source: str, out_dir: str) ->
     latest count of each hour and URL holds. A retried batch replaces its own
     clicks and counts.
     """
-    stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = click_stream(spark, source)
     known = stream.where("user_name IS NOT NULL AND event_ms IS NOT NULL").select(
         "click_id", "user_name", "url", (F.col("event_ms") - F.pmod("event_ms", F.lit(HOUR_MS))).alias("hour_ms")
     )
@@ -278,7 +308,7 @@ def stream_sharded_csv_sink(spark: SparkSession, source: str, out_dir: str) -> D
     reader lists only committed files, so a restart neither loses nor
     repeats rows.
     """
-    stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = click_stream(spark, source)
     query = (
         stream.select("click_id", "user_name", "url", "event_ms", "source_shard")
         .writeStream.format("csv").options(**CSV_OPTIONS).partitionBy("source_shard")
@@ -297,41 +327,71 @@ def text_line_stream(spark: SparkSession, source: str) -> DataFrame:
     return spark.readStream.schema(TEXT_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
 
 
+def stream_text_file_scan(spark: SparkSession, root: str, out_dir: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Lines of plain text files as they appear below the folder ``root``: file_path, line_no, line.
+
+    A file must be complete when it appears. It is read in one micro-batch,
+    by several tasks if it is large, and its lines are numbered across them.
+    """
+    files = (
+        spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_trigger).text(root)
+    )
+    writer = WriteByBatch(out_dir, lambda batch, _: {"lines": number_lines(batch, root)})
+    _run(positioned_text(files), writer, out_dir)
+    return read_batches(spark, f"{out_dir}/lines")
+
+
+def stream_socket_replay(spark: SparkSession, log: str, out_dir: str) -> DataFrame:
+    """Received lines stored from a line log, each with its position: seq, recv_id, received_at, line.
+
+    The checkpoint holds the position reached. After a failure the lines since
+    then are read again from the log (see ``sources.replay``).
+    """
+    lines = replay.read_line_log(spark, log)
+    _run(lines, WriteByBatch(out_dir, lambda batch, _: {"lines": batch}), out_dir)
+    return read_batches(spark, f"{out_dir}/lines")
+
+
 def socket_line_stream(spark: SparkSession, source: str) -> DataFrame:
     """Received socket lines (recv_id, received_at, line) landing under ``source``."""
-    stream = spark.readStream.schema(SOCKET_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    return stream.withColumn("recv_us", F.unix_micros(F.col("received_at")))
+    return spark.readStream.schema(SOCKET_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
 
 
 def _print_counts(d: DataFrame) -> Lines:
     return Lines(d.select(tuple_text(F.col("word"), F.col("n")).alias("line")))
 
 
+def _word_batches(out_dir: str, order: list[str], keep: list[str], prints: list[str]) -> WriteByBatch:
+    """Writer of running word counts in ``order``, which are also printed to some line sinks."""
+
+    def outputs(batch: DataFrame, batch_id: int) -> dict:
+        words = with_blocks(batch, order)
+        carry = carried(words, ["word"], f"{out_dir}/_words", batch_id)
+        counted = stored(running_word_count(words, order, carry=carry).select(*keep, "word", "n"))
+        return {"counts": counted, "_words": carry.later} | {name: _print_counts(counted) for name in prints}
+
+    return WriteByBatch(out_dir, outputs)
+
+
 def stream_file_running_word_count(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Running word count over text-line files as they land: line_id, pos, word, n.
 
     Every update is printed to two line sinks, ``print1`` and ``print2``.
     """
-    use_rocksdb(spark)
     words = tokens(text_line_stream(spark, source), "line", ["line_id"], token_col="word")
-    counts = words.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=P.RunningCount(["line_id", "pos"], ["line_id", "pos", "word"]),
-        outputStructType="line_id long, pos int, word string, n long", outputMode="Append", timeMode="None",
-    )
-    writer = WriteByBatch(out_dir, lambda d, _: {"counts": d, "print1": _print_counts(d), "print2": _print_counts(d)})
-    _run(counts, writer, out_dir)
+    order = ["line_id", "pos"]
+    _run(words, _word_batches(out_dir, order, order, ["print1", "print2"]), out_dir)
     return read_batches(spark, f"{out_dir}/counts")
 
 
+SOCKET_WORD_ORDER = ["received_at", "recv_id", "pos"]
+
+
 def socket_running_word_count(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Running word count over received socket lines: recv_id, pos, word, n; printed to ``print``."""
-    use_rocksdb(spark)
-    words = tokens(socket_line_stream(spark, source), "line", ["recv_us", "recv_id"], token_col="word")
-    counts = words.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=P.RunningCount(["recv_us", "recv_id", "pos"], ["recv_id", "pos", "word"]),
-        outputStructType="recv_id long, pos int, word string, n long", outputMode="Append", timeMode="None",
-    )
-    _run(counts, WriteByBatch(out_dir, lambda d, _: {"counts": d, "print": _print_counts(d)}), out_dir)
+    words = tokens(socket_line_stream(spark, source), "line", ["received_at", "recv_id"], token_col="word")
+    _run(words, _word_batches(out_dir, SOCKET_WORD_ORDER, ["recv_id", "pos"], ["print"]), out_dir)
     return read_batches(spark, f"{out_dir}/counts")
 
 
@@ -341,107 +401,17 @@ def socket_word_triples(spark: SparkSession, source: str, out_dir: str) -> DataF
     Output word, window_no, n, end_recv_id, end_pos; each result also prints
     to the line sink ``print`` as ``(word,3)``.
     """
-    use_rocksdb(spark)
-    words = tokens(socket_line_stream(spark, source), "line", ["recv_us", "recv_id"], token_col="word")
-    windows = words.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=P.CountWindow(3, ["recv_us", "recv_id", "pos"], ["recv_id", "pos", "word"]),
-        outputStructType="recv_id long, pos int, word string, window_no long, n long", outputMode="Append", timeMode="None",
-    )
-    shaped = windows.select("word", "window_no", "n", F.col("recv_id").alias("end_recv_id"), F.col("pos").alias("end_pos"))
-    _run(shaped, WriteByBatch(out_dir, lambda d, _: {"windows": d, "print": _print_counts(d)}), out_dir)
-    return read_batches(spark, f"{out_dir}/windows")
-
-
-def stream_event_time_user_windows(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Event-time 10-second tumbling counts per user with a 2-second watermark.
-
-    Append mode emits a window once, when the watermark passes its end;
-    clicks behind the watermark are dropped. A window still open when the
-    input stops is emitted by a later run once newer clicks move the
-    watermark on.
-    """
-    stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    counts = (
-        stream.where(F.col("event_ms").isNotNull())
-        .withColumn("event_time", F.timestamp_millis(F.col("event_ms")))
-        .withWatermark("event_time", "2 seconds")
-        .groupBy("user_name", F.window("event_time", "10 seconds").alias("_w"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("user_name", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n")
-    )
-    query = (
-        counts.writeStream.format("parquet").outputMode("append")
-        .option("path", f"{out_dir}/windows").option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/windows")
-
-
-def stream_watermark_progress(spark: SparkSession, source: str, out_dir: str, delay_ms: int = 2000) -> DataFrame:
-    """The event-time watermark after each micro-batch of the click stream.
-
-    Per batch: batch_id, rows, the largest event time so far and the
-    watermark (that maximum less the out-of-order bound), which holds for
-    the next batch. The running maximum is carried in a one-row-per-batch log.
-    """
-    stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
 
     def outputs(batch: DataFrame, batch_id: int) -> dict:
-        log = read_log(batch.sparkSession, f"{out_dir}/progress", batch_id)
-        prior = log.agg(F.max("max_event_ms")).first()[0] if log is not None else None
-        stats = batch.agg(F.count(F.lit(1)).alias("rows"), F.max("event_ms").alias("_m"))
-        top = F.greatest(F.col("_m"), F.lit(prior).cast("long"))
-        return {"progress": stats.select(
-            F.lit(batch_id).cast("long").alias("batch"), "rows", top.alias("max_event_ms"),
-            (top - F.lit(delay_ms)).alias("watermark_ms"))}
-
-    _run(stream, WriteByBatch(out_dir, outputs), out_dir)
-    return read_batches(spark, f"{out_dir}/progress")
-
-
-WINDOW_MS = 10_000
-
-
-def _all_windows_closed(query: StreamingQuery, started_ms: float) -> bool:
-    """Whether a trigger has begun after the last window of all rows read so far had ended."""
-    last_input_ms = last_trigger_ms = started_ms
-    for progress in query.recentProgress:
-        last_trigger_ms = datetime.fromisoformat(progress.timestamp).timestamp() * 1000
-        if progress.numInputRows:
-            last_input_ms = last_trigger_ms + progress.durationMs["triggerExecution"]
-    return last_trigger_ms > last_input_ms + WINDOW_MS
-
-
-def stream_processing_time_sliding_clicks(
-    spark: SparkSession, source: str, out_dir: str
-) -> DataFrame:
-    """Per-user click counts in 10-second windows sliding by 5 seconds of the processing clock.
-
-    Windows are closed by processing-time timers, each emitted once when the
-    clock passes its end. The query stops when all landed files are read and
-    the last window they opened has closed.
-    """
-    use_rocksdb(spark)
-    stream = spark.readStream.schema(CLICK_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    state = _keyed_state(
-        stream.select("user_name"), ["user_name"], P.ProcessingTimeWindows(WINDOW_MS, 5_000, "user_name"),
-        "user_name string, window_start_ms long, window_end_ms long, n long", time_mode="ProcessingTime",
-    )
-    shaped = state.select(
-        "user_name", F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis("window_end_ms").alias("window_end"), "n",
-    )
-    query = (
-        shaped.writeStream.foreachBatch(WriteByBatch(out_dir, lambda d, _: {"windows": d}))
-        .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(processingTime="1 second").start()
-    )
-    try:
-        started_ms = time.time() * 1000
-        while not query.awaitTermination(1) and not _all_windows_closed(query, started_ms):
-            pass
-    finally:
-        query.stop()
+        words = with_blocks(batch, SOCKET_WORD_ORDER)
+        carry = carried(words, ["word"], f"{out_dir}/_words", batch_id)
+        windows = word_count_windows(words, 3, SOCKET_WORD_ORDER, carry=carry)
+        ends = [F.col("recv_id").alias("end_recv_id"), F.col("pos").alias("end_pos")]
+        windows = stored(windows.select("word", "window_no", "n", *ends))
+        return {"windows": windows, "print": _print_counts(windows), "_words": carry.later}
+
+    words = tokens(socket_line_stream(spark, source), "line", ["received_at", "recv_id"], token_col="word")
+    _run(words, WriteByBatch(out_dir, outputs), out_dir)
     return read_batches(spark, f"{out_dir}/windows")
 
 
@@ -456,16 +426,11 @@ def live_socket_word_count(spark: SparkSession, host: str, port: int, out_dir: s
     return read_batches(spark, f"{out_dir}/counts")
 
 
-def start_live_socket_word_count(spark: SparkSession, host: str, port: int, out_dir: str):
+def start_live_socket_word_count(spark: SparkSession, host: str, port: int, out_dir: str) -> StreamingQuery:
     """Start the live socket word count; the caller stops the returned query."""
-    use_rocksdb(spark)
-    lines = read_socket_stream(spark, host, port).withColumn("recv_us", F.unix_micros(F.col("received_at")))
-    words = tokens(lines, "line", ["recv_us"], token_col="word")
-    counts = words.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=P.RunningCount(["recv_us", "pos"], ["recv_us", "pos", "word"]),
-        outputStructType="recv_us long, pos int, word string, n long", outputMode="Append", timeMode="None",
-    )
+    words = tokens(read_socket_stream(spark, host, port), "line", ["received_at"], token_col="word")
+    order = ["received_at", "pos"]
     return (
-        counts.writeStream.foreachBatch(WriteByBatch(out_dir, lambda d, _: {"counts": d, "print": _print_counts(d)}))
+        words.writeStream.foreachBatch(_word_batches(out_dir, order, order, ["print"]))
         .option("checkpointLocation", f"{out_dir}/_checkpoint").start()
     )

@@ -1,198 +1,55 @@
-"""Per-key stateful processors for ``transformWithStateInPandas``.
+"""A caller's aggregate over sliding windows, kept in Spark's state store.
 
-Each processor keeps a small checkpointed state per key (a count, a held
-row) in the state store and emits one output row per input row, in the
-given order. Rows of one key within one micro-batch are sorted before they
-are folded, so results do not depend on how the stream is cut into batches
-as long as batches arrive in order. Timestamps cross the Python boundary as
-epoch microseconds (long) to keep state schemas simple.
+The windows of a key overlap, so rows are added up once per pane, the stretch
+between two window starts, and a window merges the panes it spans.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from eddy.functions.udf import Accumulator
 
-def _sorted(rows: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(rows), ignore_index=True)
-    return pdf.sort_values(list(order), kind="mergesort").reset_index(drop=True)
 
+class WindowAccumulators(StatefulProcessor):
+    """Merges partial accumulators (``pane_ms``, ``_state``) per key and emits each window when event time passes its end.
 
-def _opt(v):
-    """A pandas cell as a plain Python value: NaN/NA as None, whole floats as int.
-
-    Nullable long columns reach pandas as float64; state and output schemas
-    hold them as long, so whole numbers go back to int.
-    """
-    if v is None or v is pd.NA:
-        return None
-    if isinstance(v, (float, np.floating)):
-        if np.isnan(v):
-            return None
-        return int(v) if float(v).is_integer() else float(v)
-    if isinstance(v, np.integer):
-        return int(v)
-    return v
-
-
-class RunningCount(StatefulProcessor):
-    """Running row count per key; emits ``keep`` columns plus ``n`` for every row."""
-
-    def __init__(self, order: Sequence[str], keep: Sequence[str]):
-        self.order, self.keep = list(order), list(keep)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, self.order)
-        start = self.count.get()[0] if self.count.exists() else 0
-        n = start + np.arange(1, len(pdf) + 1, dtype="int64")
-        self.count.update((int(n[-1]),))
-        out = pdf[self.keep].copy()
-        out["n"] = n
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
-class CountWindow(StatefulProcessor):
-    """Count windows of ``size`` rows per key; the open window's fill is the state.
-
-    Emits a row with ``window_no`` for each completed window. With
-    ``emit_all`` every row is emitted and ``window_no`` is null except on
-    the row that completes a window (a later step may need all rows).
-    ``ordinal`` is the row's position among its key's rows.
+    ``size_ms`` must be a multiple of ``slide_ms``. Emits the key, the
+    start of the window in milliseconds and the accumulator's result as the
+    columns ``names``.
     """
 
-    def __init__(self, size: int, order: Sequence[str], keep: Sequence[str], emit_all: bool = False):
-        self.size, self.order, self.keep, self.emit_all = size, list(order), list(keep), emit_all
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.window = handle.getValueState("window", "done long, filled long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, self.order)
-        done, filled = self.window.get() if self.window.exists() else (0, 0)
-        seen = done * self.size + filled + np.arange(1, len(pdf) + 1, dtype="int64")
-        complete = seen % self.size == 0
-        total = int(seen[-1])
-        self.window.update((total // self.size, total % self.size))
-        out = pdf[self.keep].copy()
-        out["window_no"] = pd.array(np.where(complete, seen // self.size, 0), dtype="Int64")
-        out.loc[~complete, "window_no"] = pd.NA
-        out["n"] = np.int64(self.size)
-        out["ordinal"] = seen
-        yield out if self.emit_all else out[complete]
-
-    def close(self) -> None:
-        pass
-
-
-class RollingMaxKeepFirst(StatefulProcessor):
-    """Per key: the first row's ``first_cols`` with ``field`` raised to its running maximum."""
-
-    def __init__(self, order: Sequence[str], field: str, first_cols: Sequence[str], keep: Sequence[str], state_ddl: str):
-        self.order, self.field = list(order), field
-        self.first_cols, self.keep, self.state_ddl = list(first_cols), list(keep), state_ddl
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.held = handle.getValueState("held", self.state_ddl)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, self.order)
-        if self.held.exists():
-            state = list(self.held.get())
-            first, best = state[:-1], state[-1]
-        else:
-            first, best = [_opt(pdf.iloc[0][c]) for c in self.first_cols], None
-        values = pd.to_numeric(pdf[self.field], errors="coerce").cummax().ffill()
-        if best is not None:
-            values = values.fillna(best).clip(lower=best)
-        running = [_opt(v) for v in values]
-        self.held.update((*first, running[-1]))
-        out = pdf[self.keep].copy()
-        for c, v in zip(self.first_cols, first):
-            out[c] = [v] * len(out)
-        out[self.field] = pd.array(running, dtype="Int64")
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
-class RollingMaxBy(StatefulProcessor):
-    """Per key: the held row with the largest ``field`` so far; earlier rows win ties.
-
-    A later row replaces the held one only if its value is non-null and
-    strictly greater; a null held value ranks below any value.
-    """
-
-    def __init__(self, order: Sequence[str], field: str, row_cols: Sequence[str], keep: Sequence[str], state_ddl: str):
-        self.order, self.field = list(order), field
-        self.row_cols, self.keep, self.state_ddl = list(row_cols), list(keep), state_ddl
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.held = handle.getValueState("held", self.state_ddl)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, self.order)
-        held = list(self.held.get()) if self.held.exists() else None
-        at = self.row_cols.index(self.field)
-        emitted = []
-        for rec in pdf[self.row_cols].itertuples(index=False):
-            row = [_opt(v) for v in rec]
-            if held is None or (row[at] is not None and (held[at] is None or row[at] > held[at])):
-                held = row
-            emitted.append(held)
-        self.held.update(tuple(held))
-        out = pdf[self.keep].copy()
-        for i, c in enumerate(self.row_cols):
-            out[c] = [h[i] for h in emitted]
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
-class ProcessingTimeWindows(StatefulProcessor):
-    """Per-key counts in sliding windows of the processing clock, emitted when they close.
-
-    Each row counts in every window [start, start + size) holding the batch's
-    processing time; a timer at the window end emits (window_start,
-    window_end, n) and clears it.
-    """
-
-    def __init__(self, size_ms: int, slide_ms: int, key_col: str):
-        self.size_ms, self.slide_ms, self.key_col = size_ms, slide_ms, key_col
+    def __init__(self, acc: Accumulator, size_ms: int, slide_ms: int, state_type: str, names: Sequence[str]):
+        self.acc, self.size_ms, self.slide_ms, self.state_type = acc, size_ms, slide_ms, state_type
+        self.names = names
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.counts = handle.getMapState("counts", "start long", "n long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        now = timerValues.getCurrentProcessingTimeInMs()
-        last = now - now % self.slide_ms
-        for start in range(last, now - self.size_ms, -self.slide_ms):
-            prev = self.counts.getValue((start,))[0] if self.counts.containsKey((start,)) else 0
-            if not prev:
-                self.handle.registerTimer(start + self.size_ms)
-            self.counts.updateValue((start,), (prev + len(pdf),))
-        yield pd.DataFrame(columns=[self.key_col, "window_start_ms", "window_end_ms", "n"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.panes = handle.getMapState("panes", "pane_ms long", f"state {self.state_type}")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        for row in rows:
+            pane, state = (row["pane_ms"],), row["_state"]
+            if self.panes.containsKey(pane):
+                state = self.acc.merge(self.panes.getValue(pane)[0], state)
+            else:
+                for end in range(pane[0] + self.slide_ms, pane[0] + self.size_ms + 1, self.slide_ms):
+                    self.handle.registerTimer(end)
+            self.panes.updateValue(pane, (state,))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         end = expiredTimerInfo.getExpiryTimeInMs()
-        start = end - self.size_ms
-        n = self.counts.getValue((start,))[0] if self.counts.containsKey((start,)) else 0
-        self.counts.removeKey((start,))
-        user = key[1] if not key[0] else None
-        yield pd.DataFrame({self.key_col: [user], "window_start_ms": [start], "window_end_ms": [end], "n": [n]})
+        state = self.acc.create()
+        for pane in range(end - self.size_ms, end, self.slide_ms):
+            if self.panes.containsKey((pane,)):
+                state = self.acc.merge(state, self.panes.getValue((pane,))[0])
+        if self.panes.containsKey((end - self.size_ms,)):  # no later window spans it
+            self.panes.removeKey((end - self.size_ms,))
+        yield Row(*self.names)(*key, end - self.size_ms, self.acc.result(state))
 
     def close(self) -> None:
         pass
