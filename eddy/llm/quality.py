@@ -128,13 +128,19 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> QualityModel:
     return QualityModel(np.array(features), np.array(limits), np.array(leaves), start)
 
 
-def train(documents: DataFrame, label_col: str = "quality", *, text_col: str = "text") -> QualityModel:
-    """A model from labelled rows (1: good; null: not used), at most about SAMPLE_PER_CLASS of each label."""
+def train(
+    documents: DataFrame, label_col: str = "quality", *, labels: DataFrame | None = None, text_col: str = "text"
+) -> QualityModel:
+    """A model from labelled rows (1: good; null: not used), at most about SAMPLE_PER_CLASS of each label.
+
+    The labels are a column of ``documents`` or of ``labels``, which has the same ``doc_id``.
+    """
     sample = labelled_sample(
         documents,
         label_col,
         per_class=SAMPLE_PER_CLASS,
         most_characters=SAMPLE_CHARACTERS,
+        labels=labels,
         text_col=text_col,
     )
 
@@ -181,7 +187,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     )
     labels = table(spark, base_dir, "labels").select("doc_id", "quality")
-    model = train(documents.where("not held_out").join(labels, "doc_id"))
+    model = train(documents.where("not held_out"), labels=labels)
     return with_quality(documents, model, carry=["doc_id", "held_out"]).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int")
     )

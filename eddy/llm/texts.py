@@ -71,6 +71,7 @@ def labelled_sample(
     *,
     per_class: int,
     most_characters: int,
+    labels: DataFrame | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -79,11 +80,21 @@ def labelled_sample(
     About ``per_class`` documents of each label, fewer if the table has fewer,
     chosen by a hash of the id. Null labels and texts, and texts of more than
     ``most_characters``, are left out, so the size of the sample is bounded.
+    Labels are a column of ``documents``, or of a table ``labels`` with the
+    same ids. The sample is then chosen by ids and lengths, and only the chosen
+    ids meet the texts.
     """
-    usable = documents.select(
-        F.xxhash64(col(id_col)).alias("_order"), col(text_col).alias("text"), col(label_col).alias("label")
-    ).where(F.col("label").isNotNull() & (F.length("text") <= most_characters))
+    own = documents.select(col(id_col).alias("_id"), col(text_col).alias("text"))
+    known = documents if labels is None else labels
+    known = known.select(col(id_col).alias("_id"), col(label_col).alias("label"), *([col(text_col).alias("text")] if labels is None else []))
+    if labels is None:
+        short = known.where(F.length("text") <= most_characters)
+    else:
+        short = known.join(own.where(F.length("text") <= most_characters).select("_id"), "_id")
+    usable = short.where(F.col("label").isNotNull()).withColumn("_order", F.pmod(F.xxhash64("_id"), F.lit(1_000_003)))
     counts = usable.groupBy("label").count()
     share = F.least(F.lit(1.0), F.lit(float(per_class)) / F.col("count"))
-    chosen = F.pmod("_order", F.lit(1_000_003)) < share * 1_000_003
-    return usable.join(F.broadcast(counts), "label").where(chosen).select("text", "label")
+    chosen = usable.join(F.broadcast(counts), "label").where(F.col("_order") < share * 1_000_003)
+    if labels is not None:
+        chosen = own.join(F.broadcast(chosen.select("_id", "label")), "_id")
+    return chosen.select("text", "label")

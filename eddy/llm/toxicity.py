@@ -125,34 +125,42 @@ class ToxicityModel:
     offset: float
 
     def probabilities(self, texts: Sequence[str | None]) -> list[float]:
-        worst = np.full(len(texts), -np.inf)
+        worst = np.full(len(texts) + 1, -np.inf)  # the last one is for what stands between texts
         for rows, starts, text in _chunks(texts):
             begin, scores = word_scores(text, self.weights)
             np.maximum.at(worst, rows[np.searchsorted(starts, begin, "right") - 1], scores)
-        known = np.clip(np.where(np.isfinite(worst), worst, -50), -50, 50)
+        known = np.clip(np.where(np.isfinite(worst[:-1]), worst[:-1], -50), -50, 50)
         return (1 / (1 + np.exp(-np.clip(self.slope * known + self.offset, -500, 500)))).tolist()
 
 
+# Stands between texts. A word of two letters is never taken for part of one that is spelled out.
+WALL = " \uffff\uffff "
+WORD_END = re.compile(r"[^\W\d_]{2}\s")
+
+
 def _chunks(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, str]]:
-    """Texts joined up to about CHUNK characters; longer ones are cut between words."""
+    """Texts joined up to about CHUNK characters, with the number and the start of each.
+
+    Longer texts are cut after a word of several letters, which ends there in
+    any case. So a text scores the same alone and among others.
+    """
     rows, starts, parts, size = [], [], [], 0
     for row, text in enumerate(texts):
         at, text = 0, text or ""
         while at < len(text):
-            end = at + CHUNK
-            if end < len(text):
-                cut = max(text.rfind(" ", at, end), text.rfind("\n", at, end))
-                end = cut + 1 if cut > at else end
-            rows.append(row)
-            starts.append(size)
+            ends = (m.end() for m in WORD_END.finditer(text, at + CHUNK) if m[0][:2].isalpha())
+            end = next(ends, len(text)) if at + CHUNK < len(text) else len(text)
             parts.append(text[at:end])
-            size += len(parts[-1].lower()) + 1
+            length = len(parts[-1].lower())
+            rows += [row, len(texts)]
+            starts += [size, size + length + 1]
+            size += length + len(WALL)
             at = end
             if size >= CHUNK:
-                yield np.array(rows), np.array(starts), " ".join(parts)
+                yield np.array(rows), np.array(starts), WALL.join(parts)
                 rows, starts, parts, size = [], [], [], 0
     if parts:
-        yield np.array(rows), np.array(starts), " ".join(parts)
+        yield np.array(rows), np.array(starts), WALL.join(parts)
 
 
 def fit(texts: Sequence[str], toxic: Sequence[int], seed: int = 0) -> ToxicityModel:
@@ -254,10 +262,12 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(theta[0]), float(theta[1])
 
 
-def train(documents: DataFrame, label_col: str = "toxic", *, text_col: str = "text") -> ToxicityModel:
-    """A model from the labelled rows of ``documents`` (label 1: toxic; null: not used).
+def train(
+    documents: DataFrame, label_col: str = "toxic", *, labels: DataFrame | None = None, text_col: str = "text"
+) -> ToxicityModel:
+    """A model from labelled rows (1: toxic; null: not used).
 
-    It learns from at most about SAMPLE_PER_CLASS documents of each label with
+    The labels are a column of ``documents`` or of ``labels``, which has the same ``doc_id``. It learns from at most about SAMPLE_PER_CLASS documents of each label with
     up to SAMPLE_CHARACTERS characters. Without any, every text scores 0.
     """
     sample = labelled_sample(
@@ -265,6 +275,7 @@ def train(documents: DataFrame, label_col: str = "toxic", *, text_col: str = "te
         label_col,
         per_class=SAMPLE_PER_CLASS,
         most_characters=SAMPLE_CHARACTERS,
+        labels=labels,
         text_col=text_col,
     )
     rows = sorted((r["text"], int(r["label"])) for r in sample.collect())
@@ -303,7 +314,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
         "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     )
     labels = table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = train(documents.where("not held_out").join(labels, "doc_id"))
+    model = train(documents.where("not held_out"), labels=labels)
     return with_toxicity(documents, model, carry=["doc_id", "held_out"]).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int")
     )
