@@ -23,8 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Documents without text stay. Other columns than those of documents go.
     """
     labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    known = docs.select("doc_id", "text").join(labels, "doc_id")
-    scored = toxicity.with_toxicity(docs.select(COLUMNS), toxicity.train(known))
+    scored = toxicity.with_toxicity(docs.select(COLUMNS), toxicity.train(docs, labels=labels))
     return scored.where(F.col("score") < toxicity.THRESHOLD).select(COLUMNS)
 
 
