@@ -33,6 +33,7 @@ OFFERS = 6  # of each comparison to each vector that took part
 SETTLED = 0.05  # rounds end when a smaller share of the lists' entries is new
 ROUNDS = 12
 CROWD = 10_000  # links to one vector that a single task may gather
+SIDE_BY_SIDE = 12  # neighbours' vectors in one row, which keeps a batch of rows small
 BEAM = 300  # best vectors a query remembers, and expands
 
 
@@ -239,18 +240,20 @@ def links(graph: DataFrame, most: int) -> DataFrame:
 
 
 def _index(graph: DataFrame, unit: DataFrame) -> DataFrame:
-    """For each node its links' ids and vectors side by side, so that expanding it needs one row."""
+    """For each node its links' ids and vectors side by side, so that expanding it needs few rows."""
 
     def pack(node: int, group: pa.Table) -> list[dict]:
         if len(group) > 3 * NEIGHBOURS:
             group = group.sort_by([("backward", "ascending"), ("rank", "ascending")])
             group = group.slice(0, 3 * NEIGHBOURS)
+        parts = [group.slice(k, SIDE_BY_SIDE) for k in range(0, len(group), SIDE_BY_SIDE)]
         return [
             {
                 "node": node,
-                "others": group["other"].to_numpy().astype("<i8").tobytes(),
-                "vectors": b"".join(group["unit"].to_pylist()),
+                "others": part["other"].to_numpy().astype("<i8").tobytes(),
+                "vectors": b"".join(part["unit"].to_pylist()),
             }
+            for part in parts
         ]
 
     met = links(graph, 3 * NEIGHBOURS).join(unit.withColumnRenamed("node", "other"), "other")
@@ -266,10 +269,11 @@ def _search(index: DataFrame, queries: DataFrame) -> DataFrame:
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
                 others = np.frombuffer(row["others"], "<i8")
                 width = len(row["unit"])
-                vectors = _unit([row["vectors"][k : k + width] for k in range(0, len(row["vectors"]), width)])
+                vectors = _unit([row["vectors"][at : at + width] for at in range(0, len(row["vectors"]), width)])
                 score = (vectors @ _unit([row["unit"]])[0]).astype("<f8")
                 good = score > row["least"]
                 rows.append(
