@@ -191,7 +191,7 @@ def stream_watermark_progress(spark: SparkSession, source: str, out_dir: str, de
     """The event-time watermark that Spark had in force in each micro-batch of the click stream.
 
     Per batch: batch, rows, the largest event time so far, the watermark
-    (null before the first click) and the rows it dropped as late, as the
+    (0 in the first batch) and the rows it dropped as late, as the
     query reports them while it counts clicks in event-time windows. A last
     batch without rows shows the watermark that the clicks have led to.
     """
@@ -205,7 +205,7 @@ def stream_watermark_progress(spark: SparkSession, source: str, out_dir: str, de
     def keep(progress) -> bool:
         times = {name: _milliseconds(time) for name, time in progress.eventTime.items()}
         late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-        row = (progress.batchId, progress.numInputRows, times.get("max"), times["watermark"] or None, late)
+        row = (progress.batchId, progress.numInputRows, times.get("max"), times["watermark"], late)
         schema = "batch long, rows long, latest_ms long, watermark_ms long, late_rows long"
         write_batch(spark.createDataFrame([row], schema), f"{out_dir}/progress", progress.batchId)
         return False
