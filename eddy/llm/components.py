@@ -4,7 +4,9 @@ Alternates two steps until every component is a star around its smallest node:
 each node links its larger neighbours (then its smaller ones) to the smallest
 node it sees. The number of rounds grows with the logarithm of the longest
 path. A hub's neighbours are never gathered: a round takes one minimum per
-node, which is combined before the shuffle, and joins it back.
+node, which is combined before the shuffle, and joins it back. That join has a
+shuffle of its own on both sides, which is what lets adaptive execution split
+the links of a hub among several tasks.
 """
 
 from __future__ import annotations
@@ -29,10 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.distinct())
     while not _are_stars(edges):
         both = edges.union(edges.select(F.col("component"), F.col("node"))).toDF("node", "near")
-        linked = both.join(_smallest(both), "node").where("near > node").select("near", "least")
+        linked = _with_least(both).where("near > node").select("near", "least")
         down = linked.where("near != least").distinct().toDF("node", "near")
-        joined = down.join(_smallest(down), "node")
-        edges = joined.select(
+        edges = _with_least(down).select(
             F.explode(
                 F.array(
                     F.struct(F.col("near").alias("node"), F.col("least").alias("component")),
@@ -44,8 +45,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def _smallest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least"))
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` with ``least``, the smallest of a node and all that it is linked to."""
+    smallest = links.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least"))
+    # On the node itself, the join would reuse the aggregate's shuffle, and a hub's links could not be split.
+    keyed = smallest.select(F.bitwise_not("node").alias("key"), "least")
+    return links.join(keyed, F.bitwise_not("node") == F.col("key")).drop("key")
 
 
 def _are_stars(edges: DataFrame) -> bool:
