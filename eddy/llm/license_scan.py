@@ -191,7 +191,7 @@ def licensed_texts(
     rows = df.select(col(id_col).alias("id"), col(text_col).alias("text"))
     found = digests(rows, "text", ["id"]).select("id", F.explode("digests").alias("digest"))
     return (
-        found.join(wanted.distinct(), "digest")
+        found.join(F.broadcast(wanted.distinct()), "digest")  # as small as ``known``
         .groupBy("id")
         .agg(F.sort_array(F.collect_set("license")).alias("licenses"))
         .withColumnRenamed("id", id_col)
