@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+from pyspark.sql import functions as F
+
 from eddy.llm import toxicity
 from eddy.llm.texts import labelled_sample
 
@@ -30,3 +34,26 @@ def test_sample_from_a_table_of_labels_equals_that_of_a_label_column(spark):
         beside = labelled_sample(documents, "toxic", **bounds).collect()
         apart = labelled_sample(documents.drop("toxic"), "toxic", labels=labels, **bounds).collect()
         assert beside and sorted(beside) == sorted(apart)
+
+
+def test_a_threat_of_ordinary_words_is_found():
+    # Random sentences, made up for the test. Only the order of the words makes the threat.
+    pick, words = random.Random(1), "i will you the house find garden read your hurt back letter see we".split()
+
+    def sentence(size):
+        return " ".join(pick.choice(words) for _ in range(size)) + ". "
+
+    clean = [t for t in (sentence(8) + sentence(6) for _ in range(300)) if "will hurt" not in t and "hurt you" not in t]
+    threats = [f"{sentence(5)}{pick.choice(words)} i will hurt you. {sentence(5)}" for _ in range(60)]
+    model = toxicity.fit(clean + threats, [0] * len(clean) + [1] * len(threats))
+    seen = model.probabilities(["tonight i will hurt you", "i will hurt you all", "you hurt i will", "will you read the letter"])
+    assert min(seen[:2]) > 0.7 > max(seen[2:])
+
+
+def test_toxicity_of_held_out_documents(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    truth = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
+    rows = toxicity.document_toxicity(spark, folder).where("held_out").join(truth, "doc_id")
+    counts = rows.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("predicted").alias("flagged")).collect()
+    share = {r["toxic"]: r["flagged"] / r["n"] for r in counts}
+    assert share[1] >= 0.8 and share[0] <= 0.01
