@@ -9,21 +9,20 @@ RocksDB; built-in aggregates are summed up per task before they reach it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.render import tuple_text
-from eddy.functions.udf import Accumulator, partial_states
-from eddy.operators.scan import null_safe_keys
+from eddy.functions.udf import Accumulator, merged_result, partial_states
 from eddy.operators.windows import window_first_row
 from eddy.plans.windows import ClickCounter
 from eddy.sources.tables import CLICK_LOG_SCHEMA
-from eddy.streaming import processors
 from eddy.streaming.batches import Lines, WriteByBatch, read_batches, write_batch
 from eddy.streaming.jobs import click_stream
 
@@ -42,10 +41,10 @@ def write_tick(spark: SparkSession, folder: str, at: datetime) -> None:
     spark.createDataFrame([(None, None, None, None, at, None)], CLICK_LOG_SCHEMA).coalesce(1).write.parquet(folder)
 
 
-def _arrivals(spark: SparkSession, source: str) -> DataFrame:
+def _arrivals(spark: SparkSession, source: str, files_per_trigger: int) -> DataFrame:
     """The click stream with its arrival clock; ticks move the clock and go."""
     use_rocksdb(spark)
-    timed = click_stream(spark, source).withWatermark("arrived_at", "0 seconds")
+    timed = click_stream(spark, source, files_per_trigger).withWatermark("arrived_at", "0 seconds")
     # Spark moves a condition on click_id alone below the watermark, which would then miss the ticks.
     return timed.where(F.when(F.col("click_id").isNotNull(), F.col("arrived_at")).isNotNull())
 
@@ -66,7 +65,7 @@ def _counts(clicks: DataFrame, time_col: str, slide: str | None = None) -> DataF
     return counts.select("user_name", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n")
 
 
-def stream_event_time_user_windows(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def stream_event_time_user_windows(spark: SparkSession, source: str, out_dir: str, *, files_per_trigger: int = 1) -> DataFrame:
     """Event-time 10-second tumbling counts per user with a 2-second watermark.
 
     A window is emitted once, when the watermark passes its end; clicks behind
@@ -74,34 +73,39 @@ def stream_event_time_user_windows(spark: SparkSession, source: str, out_dir: st
     emitted by a later run once newer clicks move the watermark on.
     """
     use_rocksdb(spark)
-    _append(_counts(_by_event_time(spark, source), "event_time"), out_dir).awaitTermination()
+    _append(_counts(_by_event_time(spark, source, files_per_trigger), "event_time"), out_dir).awaitTermination()
     return spark.read.parquet(f"{out_dir}/windows")
 
 
-def _by_event_time(spark: SparkSession, source: str, delay: str = "2 seconds") -> DataFrame:
-    clicks = click_stream(spark, source).where("event_ms IS NOT NULL")
+def _by_event_time(spark: SparkSession, source: str, files_per_trigger: int, delay: str = "2 seconds") -> DataFrame:
+    clicks = click_stream(spark, source, files_per_trigger).where("event_ms IS NOT NULL")
     timed = clicks.select("user_name", F.timestamp_millis("event_ms").alias("event_time"), F.lit(1).alias("clicks"))
     return timed.withWatermark("event_time", delay)
 
 
-def stream_window_first_click(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def stream_window_first_click(spark: SparkSession, source: str, out_dir: str, *, files_per_trigger: int = 1) -> DataFrame:
     """Each user's first click and number of clicks per 10-second arrival window, once the window has ended.
 
     Open windows wait in the state store, also over a restart.
     """
     first = window_first_row(
-        _arrivals(spark, source), ["user_name"], "arrived_at", "10 seconds",
+        _arrivals(spark, source, files_per_trigger), ["user_name"], "arrived_at", "10 seconds",
         ["arrived_at", "click_id"], ["click_id", "url", "event_ms"],
     )
     _append(first, out_dir).awaitTermination()
     return spark.read.parquet(f"{out_dir}/windows")
 
 
+def _by_pane(a: Column, b: Column) -> Column:
+    return F.when(a["pane"] < b["pane"], -1).when(a["pane"] > b["pane"], 1).otherwise(0)
+
+
 def stream_custom_window_aggregate(
     spark: SparkSession,
     source: str,
     out_dir: str,
     *,
+    files_per_trigger: int = 1,
     acc: Accumulator | None = None,
     inputs: tuple[str, ...] = (),
     state_type: str = "long",
@@ -110,27 +114,27 @@ def stream_custom_window_aggregate(
     """A caller's aggregate over each user's 10-second arrival windows, one every 5 seconds.
 
     Without ``acc`` clicks are counted. Tasks add up their clicks per user and
-    pane first, so a busy user costs the state store a few rows per batch.
-    Each window is emitted once it has ended and printed to the line sink
-    ``print``.
+    pane, the stretch between two window starts. The state store keeps these
+    partial accumulators for each open window, a few per batch however busy a
+    user is, and they are merged once the window has ended. Each result is
+    printed to the line sink ``print``.
     """
     acc = acc or ClickCounter()
-    for module in (processors, __import__(type(acc).__module__, fromlist=["*"])):
-        # The process that sets up the state does not see shipped packages.
-        cloudpickle.register_pickle_by_value(module)
+    # Tasks need not be able to import the caller's module.
+    cloudpickle.register_pickle_by_value(sys.modules[type(acc).__module__])
+    use_rocksdb(spark)
     millis = F.unix_millis("arrived_at")
-    clicks, keys = null_safe_keys(_arrivals(spark, source), ["user_name"])
-    panes = clicks.withColumn("pane_ms", millis - F.pmod(millis, F.lit(SLIDE_MS)))
-    states = partial_states(panes, [*keys, "pane_ms"], acc, inputs, state_type=state_type)
-    windows = states.groupBy(*keys).transformWithState(
-        processors.WindowAccumulators(acc, SIZE_MS, SLIDE_MS, state_type, ["no_user", "user", "start_ms", "n"]),
-        f"no_user boolean, user string, start_ms long, n {result_type}", "Append", "EventTime",
+    clicks = click_stream(spark, source, files_per_trigger).select(
+        "*", F.timestamp_millis(millis - F.pmod(millis, F.lit(SLIDE_MS))).alias("pane"), F.col("click_id").isNull().alias("tick")
     )
-    shown = windows.select(
-        F.when(~F.col("no_user"), F.col("user")).alias("user_name"),
-        F.timestamp_millis("start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("start_ms") + SIZE_MS).alias("window_end"),
-        "n",
+    # The clock is read from the panes. As windows end where panes start, it passes their ends at the same time.
+    panes = partial_states(clicks, ["tick", "user_name", "pane"], acc, inputs, state_type=state_type, empty_col="tick")
+    timed = panes.withWatermark("pane", "0 seconds").where(F.when(~F.col("tick"), F.col("pane")).isNotNull())
+    window = F.window("pane", f"{SIZE_MS} milliseconds", f"{SLIDE_MS} milliseconds")
+    states = timed.groupBy("user_name", window.alias("_w")).agg(F.collect_list(F.struct("pane", "_state")).alias("_states"))
+    shown = states.select(
+        "user_name", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+        merged_result(F.array_sort("_states", _by_pane)["_state"], acc, result_type).alias("n"),
     )
 
     def outputs(batch: DataFrame, _: int) -> dict:
@@ -162,7 +166,7 @@ def _follow(query: StreamingQuery, see: Callable[[object], bool]) -> None:
         query.stop()
 
 
-def stream_processing_time_sliding_clicks(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def stream_processing_time_sliding_clicks(spark: SparkSession, source: str, out_dir: str, *, files_per_trigger: int = 1) -> DataFrame:
     """Per-user click counts in 10-second windows sliding by 5 seconds of the processing clock.
 
     A click counts at the time when its micro-batch starts. A steady source of
@@ -170,7 +174,7 @@ def stream_processing_time_sliding_clicks(spark: SparkSession, source: str, out_
     query stops when all landed files are read and their windows have closed.
     """
     use_rocksdb(spark)
-    clicks = click_stream(spark, source).select("user_name", F.lit(1).alias("clicks"))
+    clicks = click_stream(spark, source, files_per_trigger).select("user_name", F.lit(1).alias("clicks"))
     ticks = spark.readStream.format("rate").load().select(F.lit(None).cast("string").alias("user_name"), F.lit(0).alias("clicks"))
     timed = clicks.unionByName(ticks).withColumn("now", F.current_timestamp()).withWatermark("now", "0 seconds")
     query = _append(_counts(timed, "now", "5 seconds"), out_dir, {"processingTime": "1 second"})
@@ -187,7 +191,9 @@ def stream_processing_time_sliding_clicks(spark: SparkSession, source: str, out_
     return spark.read.parquet(f"{out_dir}/windows")
 
 
-def stream_watermark_progress(spark: SparkSession, source: str, out_dir: str, delay_ms: int = 2000) -> DataFrame:
+def stream_watermark_progress(
+    spark: SparkSession, source: str, out_dir: str, delay_ms: int = 2000, *, files_per_trigger: int = 1
+) -> DataFrame:
     """The event-time watermark that Spark had in force in each micro-batch of the click stream.
 
     Per batch: batch, rows, the largest event time so far, the watermark
@@ -196,7 +202,7 @@ def stream_watermark_progress(spark: SparkSession, source: str, out_dir: str, de
     batch without rows shows the watermark that the clicks have led to.
     """
     use_rocksdb(spark)
-    counts = _counts(_by_event_time(spark, source, f"{delay_ms} milliseconds"), "event_time")
+    counts = _counts(_by_event_time(spark, source, files_per_trigger, f"{delay_ms} milliseconds"), "event_time")
     query = (
         counts.writeStream.format("noop").outputMode("append")
         .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()

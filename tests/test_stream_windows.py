@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.functions.udf import map_with_lifecycle
+from eddy.functions.udf import Accumulator, map_with_lifecycle, merged_result, partial_states
 from eddy.plans import hooks
 from eddy.sources.replay import append_lines, read_line_log
 from eddy.sources.tables import CLICK_LOG_SCHEMA
@@ -51,6 +51,27 @@ def test_custom_aggregate_merges_panes(spark, scratch_dir):
     assert found == [("?", 0, 1), ("?", 5, 1), ("a", -5, 1), ("a", 0, 2), ("a", 5, 1)]
 
 
+def test_partial_accumulators_skip_ticks_and_merge_in_order(spark):
+    class Joined(Accumulator):
+        def create(self):
+            return ""
+
+        def add(self, acc, row):
+            return acc + row["url"]
+
+        def merge(self, a, b):
+            return a + b
+
+        def result(self, acc):
+            return acc
+
+    rows = spark.createDataFrame([(False, "a"), (False, "b"), (True, None)], "tick boolean, url string").coalesce(1)
+    states = partial_states(rows, ["tick"], Joined(), ["url"], state_type="string", empty_col="tick")
+    assert sorted(map(tuple, states.collect())) == [(False, "ab"), (True, "")]
+    parts = spark.range(1).select(F.array(F.lit("c"), F.lit("ab"), F.lit("")).alias("parts"))
+    assert parts.select(merged_result(F.col("parts"), Joined(), "string")).first()[0] == "cab"
+
+
 def test_lines_are_read_again_after_a_failure(spark, scratch_dir):
     log, out, failures = f"{scratch_dir}/log", f"{scratch_dir}/out", []
     rows = [(k, START + timedelta(seconds=k // 2), f" line {k % 3}\r") for k in range(1, 8)]  # made up for the test
