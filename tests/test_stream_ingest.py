@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 from eddy.sources.tables import CLICK_LOG_SCHEMA
@@ -34,3 +35,17 @@ def test_a_retried_batch_changes_nothing(spark, scratch_dir):
             write(spark.createDataFrame(rows, "t long, n long").repartition(4), number)
     found = [(r.t, r.n) for r in read_batches(spark, f"{scratch_dir}/rows").orderBy("seq").collect()]
     assert found == [row for rows in batches for row in rows]
+
+
+def test_many_small_text_files_are_read_together(spark, scratch_dir):
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(listing)
+    os.makedirs(f"{scratch_dir}/files")
+    for k in range(1100):
+        with open(f"{scratch_dir}/files/{k}.txt", "w") as file:
+            file.write(f"first of {k}\nlast\n")
+    lines = jobs.stream_text_file_scan(spark, f"{scratch_dir}/files", f"{scratch_dir}/out").collect()
+    expected = [(f"{k}.txt", no, line) for k in range(1100) for no, line in ((1, f"first of {k}"), (2, "last"))]
+    assert sorted(map(tuple, lines)) == sorted(expected)
+    assert [name for name in os.listdir(f"{scratch_dir}/out/lines") if name.startswith("batch_id")] == ["batch_id=0"]
+    assert spark.conf.get(listing) == before
