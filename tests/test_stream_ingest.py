@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
-from eddy.sources.tables import CLICK_LOG_SCHEMA
+from eddy import session
+from eddy.operators import ordering
+from eddy.sources.tables import CLICK_LOG_SCHEMA, TEXT_LINES_SCHEMA
 from eddy.streaming import jobs
 from eddy.streaming.batches import SequenceBatches, read_batches
 
@@ -49,3 +51,26 @@ def test_many_small_text_files_are_read_together(spark, scratch_dir):
     assert sorted(map(tuple, lines)) == sorted(expected)
     assert [name for name in os.listdir(f"{scratch_dir}/out/lines") if name.startswith("batch_id")] == ["batch_id=0"]
     assert spark.conf.get(listing) == before
+
+
+def test_running_word_count_stores_lines_and_not_their_words(spark, scratch_dir, monkeypatch):
+    kept = []
+
+    def stored(df):
+        kept.append(df.columns)
+        return session.stored(df)
+
+    monkeypatch.setattr(ordering, "stored", stored)
+    monkeypatch.setattr(jobs, "stored", stored)
+    texts = ["a b a", "", "b  a", "a"]
+    for at in (0, 2):
+        rows = [(k, "f", k + 1, texts[k]) for k in (at, at + 1)]
+        spark.createDataFrame(rows, TEXT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        counts = jobs.stream_file_running_word_count(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    expected = [(0, 0, "a", 1), (0, 1, "b", 1), (0, 2, "a", 2), (1, 0, "", 1),
+                (2, 0, "b", 2), (2, 1, "", 2), (2, 2, "a", 3), (3, 0, "a", 4)]
+    assert sorted(map(tuple, counts.collect())) == expected
+    printed = sorted(f"({word},{n})" for _, _, word, n in expected)
+    for sink in ("print1", "print2"):
+        assert sorted(r["value"] for r in spark.read.text(f"{scratch_dir}/out/{sink}").collect()) == printed
+    assert kept and not any("word" in columns for columns in kept)
